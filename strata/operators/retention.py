@@ -38,13 +38,13 @@ def stack_snapshots(current: DataFrame, historic: DataFrame, dedupe_historic: bo
 def split_latest(snapshots: DataFrame, date_col: str = "snapshot_date") -> tuple[DataFrame, DataFrame]:
     """Rows of the greatest date, and all other rows (NULL dates included).
 
-    The greatest date is a one-row aggregate joined back with a broadcast,
-    so the split stays a single lazy plan with no value passing through the
-    driver.
+    The greatest date is a one-row aggregate joined back on the date with a
+    broadcast, so the split stays a single lazy plan with no value passing
+    through the driver.
     """
     top = F.broadcast(snapshots.agg(F.max(date_col).alias("_top")))
-    tagged = snapshots.crossJoin(top)
-    is_top = F.coalesce(F.col(date_col) == F.col("_top"), F.lit(False))
+    tagged = snapshots.join(top, F.col(date_col) == F.col("_top"), "left")
+    is_top = F.col("_top").isNotNull()
     cols = snapshots.columns
     return tagged.filter(is_top).select(*cols), tagged.filter(~is_top).select(*cols)
 
@@ -60,5 +60,6 @@ def retain_month_ends(df: DataFrame, date_col: str = "Effective_Date") -> DataFr
     dated = dated.filter(F.col(date_col).isNotNull())
     top = F.broadcast(dated.agg(F.max(date_col).alias("_latest")))
     d = F.col(date_col)
-    kept = dated.crossJoin(top).filter((F.last_day(d) == d) | (d == F.col("_latest")))
+    tagged = dated.join(top, d == F.col("_latest"), "left")
+    kept = tagged.filter((F.last_day(d) == d) | F.col("_latest").isNotNull())
     return kept.select(*df.columns).dropDuplicates()

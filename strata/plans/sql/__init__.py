@@ -13,7 +13,7 @@ import re
 from functools import cache
 from importlib import resources
 
-_INCLUDE = re.compile(r"\{([a-z_0-9]+)\}")
+_INCLUDE = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
 @cache
