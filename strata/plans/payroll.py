@@ -329,4 +329,8 @@ def projected_cost_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def projected_premium_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     projected = _projected(spark, source_dir).withColumn("_cost", C.cost_total())
-    return R.premiums_from_sums(projected, ("scenario_id",))
+    out = R.premiums_from_sums(projected, ("scenario_id",))
+    return out.select(
+        "scenario_id", "work_conditions_premium", "overtime_premium", "other_premiums", "total_premiums",
+        "overtime_hours", "premium_share_pct", "premium_per_overtime_hour",
+    )
