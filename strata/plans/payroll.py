@@ -334,3 +334,88 @@ def projected_premium_metrics(spark: SparkSession, source_dir: str) -> DataFrame
         "scenario_id", "work_conditions_premium", "overtime_premium", "other_premiums", "total_premiums",
         "overtime_hours", "premium_share_pct", "premium_per_overtime_hour",
     )
+
+
+# -------------------------------------------------------------- dashboard
+
+
+def dashboard_reports(prepared: DataFrame, rates: DataFrame, plans: DataFrame, fx: DataFrame) -> dict[str, DataFrame]:
+    """Every payroll report, comparison and projection over prepared lines."""
+    sums = C.measure_sums(prepared)
+    base = baseline(prepared)
+    plan = J.plan_with_rates(plans, rates)
+    projected = J.projected_sums(base, plan, BASE_PERIOD)
+    monthly = J.monthly_projection(_monthly_actual(prepared), plan, plan)
+    totals = R.cost_totals(prepared)
+    segments = R.entity_band_costs(prepared)
+    return {
+        "cost_totals": totals,
+        "absence_costs": R.absence_costs(prepared),
+        "monthly_costs": R.monthly_costs(prepared),
+        "derived_overtime": R.derived_overtime(prepared),
+        "efficiency_ratios": R.efficiency_ratios(prepared),
+        "dimension_summary": R.dimension_summary(prepared),
+        "dimension_benchmark_approx": R.dimension_benchmark_approx(prepared),
+        "location_kpis": R.location_kpis(prepared),
+        "location_staffing": R.location_staffing(prepared),
+        "location_collar_counts": R.collar_counts(prepared),
+        "band_summary": R.band_summary(prepared),
+        "entity_band_costs": segments,
+        "compensation_averages": R.compensation_averages(prepared),
+        "segment_cost_cube": R.segment_cost_cube(prepared),
+        "overtime_summary": R.overtime_summary(prepared),
+        "overtime_by_collar": R.overtime_by_collar(prepared),
+        "overtime_hotspots": R.overtime_hotspots(prepared),
+        "top_overtime_entities": R.top_overtime(prepared),
+        "hours_metrics": R.hours_metrics(prepared),
+        "premium_metrics": R.premium_metrics(prepared),
+        "dimension_values": R.dimension_values(prepared),
+        "available_bands": R.available_bands(rates),
+        "cost_breakdown": C.cost_breakdown(sums),
+        "cost_per_fte_bridge": C.cost_per_fte_bridge(sums),
+        "attendance_bridge": C.attendance_bridge(sums),
+        "utilization_bridge": C.utilization_bridge(sums),
+        "premium_mix": C.premium_mix(sums),
+        "absence_mix": C.absence_mix(sums),
+        "compensation_mix": C.compensation_mix(R.compensation_averages(prepared)),
+        "cost_growth": C.cost_growth(sums),
+        "premium_deltas": C.premium_deltas(sums),
+        "hours_growth": C.hours_growth(prepared, BASE_PERIOD, COMPARE_PERIOD),
+        "kpi_variance": C.kpi_variance(prepared, BASE_PERIOD, COMPARE_PERIOD),
+        "segment_cost_growth": C.segment_cost_growth(prepared, BASE_PERIOD, COMPARE_PERIOD),
+        "currency_conversion": J.convert_currency(totals.select("period", *MONEY), list(MONEY), fx),
+        "hire_projection": J.hire_projection(projected),
+        "hire_unit_costs": J.hire_unit_costs(plan),
+        "projection_growth": J.projection_growth(base, projected, BASE_PERIOD),
+        "scenario_sweep": J.scenario_sweep(base, plan, period=BASE_PERIOD),
+        "monthly_projection": monthly,
+        "projection_series": J.projection_series(monthly, projected),
+        "projected_cost_breakdown": C.cost_breakdown(projected, by=("scenario_id",)),
+    }
+
+
+def payroll_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recompute every payroll report for all pay years, segments and
+    scenarios in one run and store them together as a new dashboard version.
+
+    The prepared lines are checkpointed once to the shared checkpoint folder,
+    so each report is a small aggregation over them instead of a new pass
+    over the raw table. Returns one row per stored report with its row count.
+    """
+    prepared = lines(spark, source_dir).checkpoint()
+    reports = dashboard_reports(
+        prepared,
+        scan_table(spark, source_dir, "rate_card"),
+        scan_table(spark, source_dir, "hiring_plans"),
+        scan_table(spark, source_dir, "fx_rates"),
+    )
+    index = spark.createDataFrame([(name,) for name in reports], "report string")
+    version = store.write_version(spark, store.table_root(spark, DASHBOARD_STORE), index, sides=reports)
+    counts = [
+        store.read_version(spark, version, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        for name in reports
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -66,3 +66,11 @@ def stock_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_latest(spark: SparkSession, root: str, delivery: DataFrame) -> DataFrame:
     """Merge one delivered stock extract into the history stored at ``root``."""
     return J.merge_snapshot(spark, root, delivery, SPEC)
+
+
+def stream_ingest(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Start keeping the stock history under ``root`` current from a stream of
+    raw stock snapshot rows; returns the running query."""
+    from strata.streaming.ingest import start_ingest
+
+    return start_ingest(spark, arrivals, root, SPEC, lambda df: df, checkpoint, available_now)

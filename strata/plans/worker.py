@@ -141,3 +141,12 @@ def worker_snapshot_stack(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest snapshot stacked onto the de-duplicated historic ones."""
     current, historic = R.split_latest(snapshots(spark, source_dir), DATE)
     return R.stack_snapshots(current, historic)
+
+
+def stream_ingest(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Start keeping the worker history under ``root`` current from a stream
+    of raw worker snapshot rows; returns the running query."""
+    from strata.streaming.ingest import start_ingest
+
+    spec = spec_for(conform(arrivals))
+    return start_ingest(spark, arrivals, root, spec, conform, checkpoint, available_now)

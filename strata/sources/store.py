@@ -132,3 +132,12 @@ def read_latest(spark: SparkSession, root: str, part: str = MAIN, schema=None) -
     if version is None:
         return None
     return read_version(spark, version, part, schema)
+
+
+def read_history_table(spark: SparkSession, version: Version) -> DataFrame:
+    """A stored history table, its ``current_version`` partition column typed
+    as boolean again (partition values are read back as text)."""
+    from pyspark.sql import functions as F
+
+    hist = read_version(spark, version)
+    return hist.withColumn("current_version", F.col("current_version").cast("boolean"))
