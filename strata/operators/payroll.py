@@ -75,8 +75,14 @@ def validate_measures(df: DataFrame) -> DataFrame:
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
-    """Keep one line per ``row_id``; repeated exports are identical copies."""
-    return df.dropDuplicates([ROW_ID])
+    """Keep one line per ``row_id``; repeated exports are identical copies.
+
+    Copies agree in every column, so adding the pay year and the segments
+    to the key keeps the same lines while letting filters on those columns
+    pass the de-duplication and reach the Parquet scan.
+    """
+    keys = [ROW_ID] + [c for c in (PERIOD,) + SEGMENTS if c in df.columns]
+    return df.dropDuplicates(keys)
 
 
 def _amount(df: DataFrame, name: str) -> Column:

@@ -30,12 +30,12 @@ numbered AS (
     FROM marked
 )
 SELECT material, batch, plant, storage_location, special_stock_indicator,
-       arg_min(material_description, run_no) AS material_description,
-       arg_min(base_unit, run_no) AS base_unit,
-       arg_min(valuation_type, run_no) AS valuation_type,
-       arg_min(unrestricted_stock, run_no) AS unrestricted_stock,
-       arg_min(scheduled_for_delivery, run_no) AS scheduled_for_delivery,
-       arg_min(restricted_stock, run_no) AS restricted_stock,
+       arg_min_null(material_description, run_no) AS material_description,
+       arg_min_null(base_unit, run_no) AS base_unit,
+       arg_min_null(valuation_type, run_no) AS valuation_type,
+       arg_min_null(unrestricted_stock, run_no) AS unrestricted_stock,
+       arg_min_null(scheduled_for_delivery, run_no) AS scheduled_for_delivery,
+       arg_min_null(restricted_stock, run_no) AS restricted_stock,
        min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to,
        max(run_no) = max(last_run) AS current_version
 FROM numbered

@@ -23,7 +23,7 @@ numbered AS (
     SELECT *, sum(start) OVER (PARTITION BY Corporate_ID ORDER BY run_no) AS version FROM marked
 ),
 versions AS (
-    SELECT Corporate_ID, arg_min(v, run_no) AS v, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to,
+    SELECT Corporate_ID, arg_min_null(v, run_no) AS v, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to,
            max(run_no) = max(last_run) AS current_version
     FROM numbered
     GROUP BY Corporate_ID, version
