@@ -21,13 +21,14 @@ load timestamp; exact repeats count once, and if the remaining rows still
 differ the key counts as absent on that date, since no single state can be
 chosen.
 
-Scale: the cleaned rows are hash-partitioned by key once. The dedupe
-aggregate, the per-key window that finds version starts and the per-version
-aggregate all reuse that partitioning, so the whole build shuffles the
-snapshot rows once. A key has at most one cleaned row per run, so no task
-holds more than (runs) rows of any key, however skewed the other columns
-are. The run calendar has one row per distinct date, bounded by calendar
-days, and is broadcast.
+Scale: the cleaning aggregate on (key, date) combines rows map-side before
+its shuffle, so any number of copies of one (date, key), even a third of
+the table, reaches the reducers as one partial row per map task. The cleaned
+rows, at most one per key and run, are then hash-partitioned by key once;
+the window that finds version starts and the one that closes versions both
+reuse that partitioning. No task holds more than (runs) rows of any key,
+however skewed the other columns are. The run calendar has one row per
+distinct date, bounded by calendar days, and is broadcast.
 """
 
 from __future__ import annotations
@@ -138,8 +139,8 @@ def latest_rows(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
 
     Returns the key, the date and every other column but the load time.
     Rows of a (date, key) tied at the latest load that still differ make the
-    key absent on that date. The input is hash-partitioned by key, which
-    also serves the per-key windows and joins that follow.
+    key absent on that date. The aggregate is combined map-side before it
+    shuffles, so repeated copies never pile up in one task.
     """
     keys, date_col, loaded = list(spec.keys), spec.date_col, spec.loaded_col
     rows = snapshots
@@ -149,8 +150,7 @@ def latest_rows(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     micros = F.unix_micros(F.col(loaded))
     body = F.struct(*payload)
     agg = (
-        rows.repartition(*keys)
-        .groupBy(*keys, date_col)
+        rows.groupBy(*keys, date_col)
         .agg(
             F.max(F.struct(micros.alias("t"), body.alias("p"))).alias("_hi"),
             F.min(F.struct((-micros).alias("t"), body.alias("p"))).alias("_lo"),
@@ -373,13 +373,14 @@ def audit_snapshots(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     * ``conflicting_key_pairs``: such pairs whose rows differ in a column
       other than the load time.
 
-    The rows are partitioned once by (date, key); the exact-row grouping and
-    the per-pair grouping both reuse that partitioning.
+    Exact repeats are counted map-side before the first shuffle, so a row
+    copied any number of times arrives as one partial count per map task;
+    the per-pair grouping then works on distinct rows only.
     """
     keys, date_col, loaded = list(spec.keys), spec.date_col, spec.loaded_col
     cols = snapshots.columns
     others = [c for c in cols if c not in set(keys) | {date_col, loaded}]
-    exact = snapshots.repartition(date_col, *keys).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    exact = snapshots.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     body = F.struct(*[F.col(c) for c in others])
     null_key = ~_all_present(keys)
     pairs = exact.groupBy(date_col, *keys).agg(

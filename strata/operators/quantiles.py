@@ -14,8 +14,10 @@ This module finds the exact middle values by distributed selection:
    equal), rank those candidates and read the answer.
 
 Bucketing is monotone in the value, so ranks stay exact; the candidate set
-shrinks at every pass. The per-target state is small and is checkpointed to
-the shared checkpoint folder each pass to keep the lineage short.
+shrinks at every pass. The per-target state is small (two rows per group at
+most), is broadcast to the value scan after its size is checked, and is
+checkpointed to the shared checkpoint folder each pass to keep the lineage
+short.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.sizing import broadcast_if_small
+
 BUCKETS = 1024
 DIRECT = 4096
 
@@ -67,7 +71,9 @@ def _refine(vals: DataFrame, state: DataFrame, groups: list[str], buckets: int,
     state = state.withColumn("_answer", F.when(lo == hi, lo).otherwise(F.col("_answer")))
     done = state.filter(F.col("_answer").isNotNull())
     active = state.filter(F.col("_answer").isNull())
-    cand = vals.join(active, groups).filter((v >= lo) & (v <= hi))
+    # The open targets are at most two per group; broadcasting them keeps a
+    # hot group's values spread over the tasks that read them.
+    cand = vals.join(broadcast_if_small(active), groups).filter((v >= lo) & (v <= hi))
     target = [*groups, "_rank"]
 
     # Few candidates: rank them and read the answer.

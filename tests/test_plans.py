@@ -1,5 +1,5 @@
-"""Physical plan shape: one shuffle for the history build, no Python UDFs,
-filters reaching the scan."""
+"""Physical plan shape: map-side combining in the history build, no Python
+UDFs, filters reaching the scan."""
 
 from __future__ import annotations
 
@@ -10,10 +10,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_history_build_shuffles_the_rows_once(spark, sf_small):
+def test_history_build_combines_copies_before_shuffling(spark, sf_small):
     plan = _plan(worker.history(spark, sf_small))
-    # one exchange for the snapshot rows; the others only move the small run calendar
-    assert plan.count("hashpartitioning(Corporate_ID") == 1
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(Corporate_ID" in line]
+    # one exchange for the cleaning aggregate and one for the per-key windows
+    assert len(exchanges) == 2
+    cleaning = next(i for i in exchanges if "snapshot_date" in lines[i])
+    partial = [i for i, line in enumerate(lines) if "partial_max" in line]
+    # the partial aggregate sits below (after, in the printed tree) the cleaning exchange
+    assert partial and min(partial) > cleaning
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
