@@ -52,6 +52,17 @@ def stock_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.history_slice(history(spark, source_dir), current=True)
 
 
+def stock_retired_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed stock versions: changed since, or no longer present."""
+    return H.history_slice(history(spark, source_dir), current=False)
+
+
+def stock_history_clean_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start a new stock history from the earliest extract alone, replacing
+    the stored history."""
+    return J.clean_start(spark, store.table_root(spark, HISTORY_STORE), snapshots(spark, source_dir), SPEC)
+
+
 def stock_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each position at each run but the first against the previous run."""
     rows = snapshots(spark, source_dir)
