@@ -8,6 +8,9 @@ Reports are computed for every pay year (and scenario) at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ COMPARE_PERIOD = 2023
 SEGMENT_FILTER = {"entities": ("Operations", "Finance"), "band_group": "below_biii", "collar": "BC"}
 LOAD_STORE = "payroll_lines"
 DASHBOARD_STORE = "payroll_dashboard"
+# Report tables written at once; each write is its own Spark job.
+DASHBOARD_WRITERS = 8
 MONEY = (
     "total_base_salary",
     "total_premiums",
@@ -339,14 +344,25 @@ def projected_premium_metrics(spark: SparkSession, source_dir: str) -> DataFrame
 # -------------------------------------------------------------- dashboard
 
 
-def dashboard_reports(prepared: DataFrame, rates: DataFrame, plans: DataFrame, fx: DataFrame) -> dict[str, DataFrame]:
-    """Every payroll report, comparison and projection over prepared lines."""
-    sums = C.measure_sums(prepared)
-    base = baseline(prepared)
-    plan = J.plan_with_rates(plans, rates)
-    projected = J.projected_sums(base, plan, BASE_PERIOD)
-    monthly = J.monthly_projection(_monthly_actual(prepared), plan, plan)
-    totals = R.cost_totals(prepared)
+def dashboard_reports(
+    prepared: DataFrame,
+    rates: DataFrame,
+    plans: DataFrame,
+    fx: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> dict[str, DataFrame]:
+    """Every payroll report, comparison and projection over prepared lines.
+
+    ``keep`` is applied to the small aggregates that several reports share
+    (per-period sums, the baseline, matched plan lines, the projection), so
+    a caller writing all reports can persist them once.
+    """
+    sums = keep(C.measure_sums(prepared))
+    base = keep(baseline(prepared))
+    plan = keep(J.plan_with_rates(plans, rates))
+    projected = keep(J.projected_sums(base, plan, BASE_PERIOD))
+    monthly = keep(J.monthly_projection(_monthly_actual(prepared), plan, plan))
+    totals = keep(R.cost_totals(prepared))
     segments = R.entity_band_costs(prepared)
     return {
         "cost_totals": totals,
@@ -403,14 +419,27 @@ def payroll_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame
     over the raw table. Returns one row per stored report with its row count.
     """
     prepared = lines(spark, source_dir).checkpoint()
-    reports = dashboard_reports(
-        prepared,
-        scan_table(spark, source_dir, "rate_card"),
-        scan_table(spark, source_dir, "hiring_plans"),
-        scan_table(spark, source_dir, "fx_rates"),
-    )
-    index = spark.createDataFrame([(name,) for name in reports], "report string")
-    version = store.write_version(spark, store.table_root(spark, DASHBOARD_STORE), index, sides=reports)
+    shared: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        shared.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    try:
+        reports = dashboard_reports(
+            prepared,
+            scan_table(spark, source_dir, "rate_card"),
+            scan_table(spark, source_dir, "hiring_plans"),
+            scan_table(spark, source_dir, "fx_rates"),
+            keep,
+        )
+        index = spark.createDataFrame([(name,) for name in reports], "report string")
+        version = store.write_version(
+            spark, store.table_root(spark, DASHBOARD_STORE), index, sides=reports, parallel=DASHBOARD_WRITERS
+        )
+    finally:
+        for df in shared:
+            df.unpersist()
     counts = [
         store.read_version(spark, version, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
         for name in reports

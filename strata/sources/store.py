@@ -21,6 +21,7 @@ shared folder of the cluster, and tables live under ``<that>/strata``.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,11 +109,29 @@ def write_version(
     table: DataFrame,
     sides: dict[str, DataFrame] | None = None,
     partition_by: list[str] | None = None,
+    parallel: int = 1,
 ) -> Version:
-    """Write ``table`` (and its side tables) as a new complete version."""
+    """Write ``table`` (and its side tables) as a new complete version.
+
+    With ``parallel`` above 1, up to that many side tables are written at
+    once from driver threads, each as its own Spark job, so small tables do
+    not wait on each other. The main table, whose marker commits the
+    version, is written only after every side table has succeeded.
+    """
     version = next_version(spark, root)
-    for name, side in (sides or {}).items():
+
+    def write_side(item: tuple[str, DataFrame]) -> None:
+        name, side = item
         side.write.mode("errorifexists").parquet(version.part(name))
+
+    items = list((sides or {}).items())
+    if parallel > 1 and len(items) > 1:
+        with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+            for done in [pool.submit(write_side, item) for item in items]:
+                done.result()
+    else:
+        for item in items:
+            write_side(item)
     writer = table.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
