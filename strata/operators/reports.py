@@ -423,11 +423,23 @@ def dimension_benchmark(lines: DataFrame, by=BY, dims: dict[str, str] = SUMMARY_
 
 def dimension_benchmark_approx(lines: DataFrame, by=BY, dims: dict[str, str] = SUMMARY_DIMENSIONS, accuracy: int = 100000) -> DataFrame:
     """As :func:`dimension_benchmark` with an approximate median line cost from
-    a bounded-memory quantile sketch (rank error at most 1/accuracy)."""
+    a bounded-memory quantile sketch (rank error at most n/accuracy).
+
+    The sketch is read at 0.5 and just above it: for an even count those are
+    the two middle values, for an odd count both are the middle one, so
+    their mean is the median. Groups of fewer than ``accuracy`` lines get
+    the exact median; larger ones a value within the sketch's rank error.
+    """
     keys = [*by, "dimension", "value"]
     pairs = by_dimension(lines, dims, [*by, "fte", "row_cost"])
-    return pairs.groupBy(*keys).agg(
+    # 0.5 + step stays below the next rank up to groups of 1 / (2 * step) lines.
+    step = 1e-8
+    middle = F.percentile_approx("row_cost", [0.5, 0.5 + step], accuracy)
+    out = pairs.groupBy(*keys).agg(
         _sum("fte").alias("fte"),
         _sum("row_cost").alias("total_cost"),
-        F.percentile_approx("row_cost", 0.5, accuracy).alias("approx_median_row_cost"),
+        middle.alias("_mid"),
+    )
+    return out.select(
+        *keys, "fte", "total_cost", ((F.col("_mid")[0] + F.col("_mid")[1]) / 2).alias("approx_median_row_cost")
     )
