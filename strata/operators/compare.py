@@ -69,17 +69,24 @@ def absence_mix(sums: DataFrame, by=BY) -> DataFrame:
     return _mix(sums, by, P.ABSENCES, "absence")
 
 
-def compensation_mix(averages: DataFrame, by=BY) -> DataFrame:
+def compensation_mix(averages: DataFrame, by=BY, compat: bool = False) -> DataFrame:
     """Each cost group's share of the average package.
 
     ``averages`` is :func:`strata.operators.reports.compensation_averages`;
     the five shares of a row sum to 1, and are NULL when the package is 0.
+    With ``compat`` the mean line cost joins the five groups as a sixth
+    component ``total`` and every share divides by the sum of all six, as
+    the original dashboard did: each group's share is halved and ``total``
+    takes half.
     """
     keys = [*by, "dimension", "value"]
-    total = F.col("mean_base")
-    for g in list(P.GROUPS)[1:]:
-        total = total + F.col(f"mean_{g}")
-    rows = _long(averages.withColumn("_total", total), [*keys, "_total"], [(g, F.col(f"mean_{g}")) for g in P.GROUPS], "component", "_mean")
+    parts = [(g, F.col(f"mean_{g}")) for g in P.GROUPS]
+    if compat:
+        parts.append(("total", F.col("mean_row_cost")))
+    total = parts[0][1]
+    for _, c in parts[1:]:
+        total = total + c
+    rows = _long(averages.withColumn("_total", total), [*keys, "_total"], parts, "component", "_mean")
     share = F.when(F.col("_total") != 0, F.col("_mean") / F.col("_total"))
     return rows.select(*keys, "component", share.alias("share"))
 

@@ -92,6 +92,10 @@ def test_segments_and_mix(lines):
     fin = mix.filter("period = 2024 AND dimension = 'entity' AND value = 'Finance'").collect()
     assert {r.component: round(r.share, 4) for r in fin}["base"] == 0.7222
     assert sum(r.share for r in fin) == pytest.approx(1.0)
+    halved = C.compensation_mix(R.compensation_averages(lines), compat=True)
+    fin6 = {r.component: r.share for r in halved.filter("period = 2024 AND dimension = 'entity' AND value = 'Finance'").collect()}
+    assert set(fin6) == set(P.GROUPS) | {"total"}
+    assert fin6["total"] == pytest.approx(0.5) and fin6["base"] == pytest.approx(0.7222 / 2, abs=1e-4)
     growth = one(C.cost_growth(C.measure_sums(lines)), period=2024, category="total_cost")
     assert round(growth.growth_pct, 1) == 310.0
     assert one(C.cost_growth(C.measure_sums(lines)), period=2024, category="ltips").growth_pct == float("inf")
