@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.sizing import broadcast_if_small
+from strata.functions.sizing import broadcast_if_small, join_on_keys
 
 BUCKETS = 1024
 DIRECT = 4096
@@ -34,7 +34,8 @@ DIRECT = 4096
 
 def exact_median(values: DataFrame, groups: list[str], value: str, buckets: int = BUCKETS, direct: int = DIRECT) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
-    the two middle values for an even count. NULL values are ignored."""
+    the two middle values for an even count. NULL values are ignored; a NULL
+    group key is a group of its own."""
     vals = values.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -73,7 +74,7 @@ def _refine(vals: DataFrame, state: DataFrame, groups: list[str], buckets: int,
     active = state.filter(F.col("_answer").isNull())
     # The open targets are at most two per group; broadcasting them keeps a
     # hot group's values spread over the tasks that read them.
-    cand = vals.join(broadcast_if_small(active), groups).filter((v >= lo) & (v <= hi))
+    cand = join_on_keys(vals, broadcast_if_small(active), groups).filter((v >= lo) & (v <= hi))
     target = [*groups, "_rank"]
 
     # Few candidates: rank them and read the answer.

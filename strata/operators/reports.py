@@ -33,12 +33,17 @@ def _sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0)).cast("double")
 
 
-def by_dimension(lines: DataFrame, dims: dict[str, str], cols: list[str]) -> DataFrame:
+def by_dimension(lines: DataFrame, dims: dict[str, str], cols: list[str], keep_null_keys: bool = False) -> DataFrame:
     """One row per line and dimension with a non-NULL value: ``dimension``,
     ``value`` and the requested columns. The partial aggregation that follows
-    runs in the same stage, so the expansion never reaches the shuffle."""
+    runs in the same stage, so the expansion never reaches the shuffle.
+
+    Lines whose value is NULL are left out of the groups, while totals over
+    all lines include them; ``keep_null_keys`` keeps them as a NULL group.
+    """
     pairs = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(col).alias("value")) for name, col in dims.items()])
-    return lines.select(*cols, F.inline(pairs)).filter(F.col("value").isNotNull())
+    out = lines.select(*cols, F.inline(pairs))
+    return out if keep_null_keys else out.filter(F.col("value").isNotNull())
 
 
 # ------------------------------------------------------------------ totals
@@ -153,9 +158,9 @@ def efficiency_ratios(lines: DataFrame, by=BY) -> DataFrame:
 # ------------------------------------------------------------- segments
 
 
-def dimension_summary(lines: DataFrame, by=BY, dims: dict[str, str] = SUMMARY_DIMENSIONS) -> DataFrame:
+def dimension_summary(lines: DataFrame, by=BY, dims: dict[str, str] = SUMMARY_DIMENSIONS, keep_null_keys: bool = False) -> DataFrame:
     """FTE, cost, mean base salary and cost per FTE per dimension value."""
-    pairs = by_dimension(lines, dims, [*by, "fte", "row_cost", "base_salary"])
+    pairs = by_dimension(lines, dims, [*by, "fte", "row_cost", "base_salary"], keep_null_keys)
     agg = pairs.groupBy(*by, "dimension", "value").agg(
         _sum("fte").alias("fte"), _sum("row_cost").alias("total_cost"), F.avg("base_salary").alias("mean_base_salary")
     )
@@ -204,9 +209,9 @@ def cost_matrix(pairs: DataFrame, entities: list[str], by=BY) -> DataFrame:
     return pairs.groupBy(*by, P.BAND).pivot(P.ENTITY, entities).agg(F.first("cost_per_fte"))
 
 
-def compensation_averages(lines: DataFrame, by=BY, dims: dict[str, str] = MIX_DIMENSIONS) -> DataFrame:
+def compensation_averages(lines: DataFrame, by=BY, dims: dict[str, str] = MIX_DIMENSIONS, keep_null_keys: bool = False) -> DataFrame:
     """Mean per line of each cost group and of the line cost, by entity or band."""
-    pairs = by_dimension(lines, dims, [*by, *P.GROUPS, "row_cost"])
+    pairs = by_dimension(lines, dims, [*by, *P.GROUPS, "row_cost"], keep_null_keys)
     return pairs.groupBy(*by, "dimension", "value").agg(
         *[F.avg(g).alias(f"mean_{g}") for g in P.GROUPS], F.avg("row_cost").alias("mean_row_cost")
     )
@@ -404,24 +409,25 @@ def _overall_cost_per_fte(lines: DataFrame, by) -> DataFrame:
     return overall.select(*by, ratio("_c", "_f").alias("overall_cost_per_fte"))
 
 
-def dimension_benchmark(lines: DataFrame, by=BY, dims: dict[str, str] = SUMMARY_DIMENSIONS) -> DataFrame:
+def dimension_benchmark(lines: DataFrame, by=BY, dims: dict[str, str] = SUMMARY_DIMENSIONS, keep_null_keys: bool = False) -> DataFrame:
     """Per dimension value: FTE, cost, exact median line cost and cost per FTE,
     beside the group's overall cost per FTE (NULL-valued lines included).
 
     The median comes from :func:`strata.operators.quantiles.exact_median`,
     which never gathers a whole segment in one task.
     """
+    from strata.functions.sizing import join_on_keys
     from strata.operators.quantiles import exact_median
 
     keys = [*by, "dimension", "value"]
-    pairs = by_dimension(lines, dims, [*by, "fte", "row_cost"])
+    pairs = by_dimension(lines, dims, [*by, "fte", "row_cost"], keep_null_keys)
     agg = pairs.groupBy(*keys).agg(_sum("fte").alias("fte"), _sum("row_cost").alias("total_cost"))
     med = exact_median(pairs, keys, "row_cost").withColumnRenamed("median", "median_row_cost")
-    out = agg.join(med, keys, "left").join(_overall_cost_per_fte(lines, by), list(by), "left")
+    out = join_on_keys(agg, med, keys, "left").join(_overall_cost_per_fte(lines, by), list(by), "left")
     return out.select(*keys, "fte", "total_cost", "median_row_cost", ratio("total_cost", "fte").alias("cost_per_fte"), "overall_cost_per_fte")
 
 
-def dimension_benchmark_approx(lines: DataFrame, by=BY, dims: dict[str, str] = SUMMARY_DIMENSIONS, accuracy: int = 100000) -> DataFrame:
+def dimension_benchmark_approx(lines: DataFrame, by=BY, dims: dict[str, str] = SUMMARY_DIMENSIONS, accuracy: int = 100000, keep_null_keys: bool = False) -> DataFrame:
     """As :func:`dimension_benchmark` with an approximate median line cost from
     a bounded-memory quantile sketch (rank error at most n/accuracy).
 
@@ -431,7 +437,7 @@ def dimension_benchmark_approx(lines: DataFrame, by=BY, dims: dict[str, str] = S
     the exact median; larger ones a value within the sketch's rank error.
     """
     keys = [*by, "dimension", "value"]
-    pairs = by_dimension(lines, dims, [*by, "fte", "row_cost"])
+    pairs = by_dimension(lines, dims, [*by, "fte", "row_cost"], keep_null_keys)
     # 0.5 + step stays below the next rank up to groups of 1 / (2 * step) lines.
     step = 1e-8
     middle = F.percentile_approx("row_cost", [0.5, 0.5 + step], accuracy)

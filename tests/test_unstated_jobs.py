@@ -49,3 +49,32 @@ def test_cost_matrix_cells_equal_the_pair_costs(spark, folder):
         assert math.isclose(value, expected[key], rel_tol=1e-12), key
     # one row per (period, band) seen in the pairs
     assert matrix.count() == len({(r.period, r[P.BAND]) for r in pairs})
+
+
+def test_null_segment_values_kept_as_a_group_when_asked(spark, data_root):
+    from strata.operators import reports as R
+
+    folder = data_root / "odd"
+    if not folder.exists():
+        pytest.skip("no odd tables")
+    lines = payroll.lines(spark, str(folder))
+    kept = R.dimension_benchmark(lines, keep_null_keys=True)
+    default = R.dimension_benchmark(lines)
+    nulls = kept.filter("value IS NULL").collect()
+    rows = lines.select("period", P.ENTITY, P.COLLAR, P.LOCATION, "fte", "row_cost").collect()
+    cols = {"entity": P.ENTITY, "collar": P.COLLAR, "location": P.LOCATION}
+    expected = {}
+    for r in rows:
+        for dim, col in cols.items():
+            if r[col] is None:
+                expected.setdefault((r.period, dim), []).append(r)
+    assert {(n.period, n.dimension) for n in nulls} == set(expected)
+    for n in nulls:
+        group = expected[(n.period, n.dimension)]
+        costs = sorted(g.row_cost for g in group)
+        mid = len(costs) // 2
+        median = costs[mid] if len(costs) % 2 else (costs[mid - 1] + costs[mid]) / 2
+        assert math.isclose(n.median_row_cost, median, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(n.fte, sum(g.fte for g in group), rel_tol=1e-9, abs_tol=1e-9)
+    # the default leaves NULL values out and is otherwise the same
+    assert default.count() == kept.count() - len(nulls)
