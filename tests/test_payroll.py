@@ -129,3 +129,13 @@ def test_required_measures_are_checked(spark):
     df = spark.createDataFrame([(1, "x")], "row_id bigint, fte string")
     with pytest.raises(ValueError):
         P.validate_measures(df)
+
+
+def test_currency_conversion_scales_only_money(spark):
+    # totals and rates made up for the test
+    totals = spark.createDataFrame([(2023, 100.0, 4.0), (2024, 250.0, 5.0)], "period int, total_cost double, fte double")
+    fx = spark.createDataFrame([("USD", 1.0), ("EUR", 0.5), ("EUR", 0.5)], "currency string, usd_to_currency double")
+    out = {(r.period, r.currency): r for r in J.convert_currency(totals, ["total_cost"], fx).collect()}
+    assert set(out) == {(2023, "USD"), (2023, "EUR"), (2024, "USD"), (2024, "EUR")}
+    assert out[(2024, "EUR")].total_cost == 125.0 and out[(2024, "EUR")].fte == 5.0
+    assert out[(2023, "USD")].total_cost == 100.0
