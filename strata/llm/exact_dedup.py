@@ -47,7 +47,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .filter("_rows > 1")
             .withColumn("_next", F.monotonically_increasing_id())
         )
-        shared = stage(shared, "shared-digits")
+        # Both sides are dealt by digit at every size; Spark splits a hot one.
+        shared = stage(shared, "shared-digits").hint("merge")
         joined = rows.join(shared, ["_branch", "_digit"], "left")
         going_on = F.col("_rows").isNotNull() & (F.length("_digit") == width)
         settled.append(

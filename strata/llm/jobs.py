@@ -30,9 +30,10 @@ SHARDS = 24
 
 def exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents are exact copies, and which copy of each stays."""
-    found = exact_duplicates(scan_table(spark, source_dir, "documents"))
+    # The digest is taken at the scan, so settled texts aren't shuffled for it.
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
-    return found.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
+    docs = scan_table(spark, source_dir, "documents").select("doc_id", "text", digest.alias("text_sha256"))
+    return exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def ring_shards(spark: SparkSession, source_dir: str) -> DataFrame:
