@@ -12,11 +12,21 @@ CACHED_WORDS = 600_000
 # excepted. The tokenizer always splits there.
 _TAIL = re.compile(rb"(.*(?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf]))([!-&(-/:-@\[-`{-~]+)", re.S).fullmatch
 
+# Lower-case letters of English and Western European languages: such a word is
+# not changed by normalisation and not split.
+_PLAIN = re.compile(rb"(?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf])+").fullmatch
+
+# The characters that byte-level vocabularies write for bytes: visible Latin-1
+# characters stand for themselves, the others for those from 256 on.
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Ids of a tokenizer that lower-cases its input and drops white space.
+    """Ids of a byte-level tokenizer that lower-cases its input, drops white
+    space and keeps runs of letters together.
 
     No token of such a vocabulary reaches across white space, so a text's ids
     are those of its words in order, and a word that was met before needs no
@@ -32,8 +42,15 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        for word, encoding in zip(words, found, strict=True):
+        merge, other = self.tokenizer.model.tokenize, []
+        for word in words:
+            if _PLAIN(word):  # goes straight to the merges, which is much faster
+                ids = [t.id for t in merge(word.decode("latin-1").translate(_BYTE_CHARS))]
+                self.known[word] = b"".join([i.to_bytes(4, "little") for i in ids])
+            else:
+                other.append(word)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        for word, encoding in zip(other, found, strict=True):
             self.known[word] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
 
     def encode(self, text: bytes) -> bytes:
