@@ -26,9 +26,7 @@ from strata.sources.tables import scan_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model scores 0.5 or higher. It
     learns from the labels of the documents at hand."""
-    labels = scan_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return score_toxicity(docs, labelled).filter("predicted = 0").select(*docs.columns)
+    return score_toxicity(docs, scan_table(spark, sf_dir, "labels")).filter("predicted = 0").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

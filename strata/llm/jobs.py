@@ -99,7 +99,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = scan_table(spark, source_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = scan_table(spark, source_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    found = score_toxicity(docs, docs.join(labels, "doc_id"), keep=["doc_id"])
+    found = score_toxicity(docs, labels, keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

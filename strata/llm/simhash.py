@@ -140,8 +140,11 @@ def _dense_links(points: DataFrame, distance: int) -> DataFrame:
 
 
 def similar_links(points: DataFrame, distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints ``fp`` within
-    ``distance`` differing bits, directly or through one another."""
+    """Links (a, b) that join the distinct fingerprints ``fp`` into groups.
+
+    The groups are those of fingerprints within ``distance`` differing bits,
+    directly or through one another; a link may join two ends of such a chain.
+    """
     total = points.count()
     drawn = points.sample(min(1.0, FIT_SAMPLE / max(1, total)), seed=SEED).limit(2 * FIT_SAMPLE).collect()
     sample = np.array([r["fp"] for r in drawn] or [0], "<i8").view("<u8")

@@ -89,13 +89,18 @@ def features_of(text: str, lexicon: dict[str, float]) -> list[float]:
 
 
 def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", keep: list[str] | None = None
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Add ``score``, the calibrated chance that a text is toxic, and
     ``predicted`` (1 from a score of 0.5).
 
-    ``labelled`` has texts and a 0 or 1 in ``label_col``; rows without a label
-    are left out, and of more than 20,000 a random sample is used. A lexicon is
+    ``labels`` has ``id_col`` and a 0 or 1 in ``label_col``; other rows are left
+    out, and of more than about 20,000 a random sample is used. A lexicon is
     learned from them. Boosted trees are fitted on four fifths of the rows,
     over lexicon densities, hits near the second person, and rates of
     capitals, punctuation and disguised spelling; isotonic regression on the
@@ -104,9 +109,11 @@ def score_toxicity(
     A null text counts as empty and gets the score of a text without words.
     If only one label, or none, was given, that label's share is every score.
     """
-    labelled = labelled.filter(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("double"), text_col)
-    drawn = labelled.sample(min(1.0, TRAINING_ROWS / max(1, labelled.count())), seed=7)
-    labelled = stage(drawn, "labelled-texts")
+    labels = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("double"))
+    drawn = labels.sample(min(1.0, TRAINING_ROWS / max(1, labels.count())), seed=7)
+    # The sample is small whatever the tables' size, so texts stay where they are.
+    texts = docs.select(id_col, text_col).join(F.broadcast(drawn), id_col)
+    labelled = stage(texts.select(label_col, text_col), "labelled-texts")
     lexicon = docs.sparkSession.sparkContext.broadcast(learn_lexicon(labelled, text_col, label_col))
     vector = ", ".join(f"_{name} double" for name in FEATURES)
 
