@@ -130,8 +130,7 @@ def score_toxicity(
     wanted = assembler.transform(map_text(docs, text_col, make, vector, keep))
 
     known = map_text(labelled, text_col, make, vector, [label_col])
-    fold = F.pmod(F.xxhash64(*known.columns), F.lit(5))
-    known = stage(known.withColumn("_fold", fold), "training-features")
+    known = stage(known.withColumn("_fold", F.floor(F.rand(7) * 5)), "training-features")
     folds = known.groupBy(F.col("_fold") == 0).agg(F.countDistinct(label_col).alias("n")).collect()
     if len(folds) < 2 or min(r["n"] for r in folds) < 2:
         share = known.agg(F.avg(label_col)).first()[0] or 0.0
