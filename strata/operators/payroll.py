@@ -90,13 +90,13 @@ def _amount(df: DataFrame, name: str) -> Column:
         return F.lit(0.0)
     if dict(df.dtypes)[name] == "string":
         return parse_plain_number(name)
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    return F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
 def normalize_measures(df: DataFrame) -> DataFrame:
     """Zero-fill and coerce the costs and the filled hour measures.
 
-    A missing column becomes 0, NULL becomes 0 and text amounts are read as
+    A missing column becomes 0, NULL and NaN become 0 and text amounts are read as
     plain decimal numbers (anything else is 0). ``fte`` and
     ``overtime_hours`` are cast to double but kept as given otherwise.
     """
@@ -177,6 +177,6 @@ def filter_segments(
         cond = cond & (F.col(COLLAR) == collar)
     if location and location != "ALL":
         cond = cond & (F.col(LOCATION) == location)
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    return df.filter(cond)
 
 

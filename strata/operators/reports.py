@@ -393,12 +393,13 @@ def available_bands(rates: DataFrame) -> DataFrame:
 
 
 def location_union(lines: DataFrame, periods: tuple[int, int], period_col: str = "period") -> DataFrame:
-    """Distinct locations of two pay years, flagged by the year they occur in."""
+    """Distinct locations of two pay years, sorted and flagged by the year they
+    occur in."""
     a, b = periods
     seen = lines.filter(F.col(period_col).isin(a, b) & F.col(P.LOCATION).isNotNull())
     return seen.groupBy(P.LOCATION).agg(
         F.max(F.col(period_col) == a).alias(f"in_{a}"), F.max(F.col(period_col) == b).alias(f"in_{b}")
-    )
+    ).orderBy(P.LOCATION)
 
 
 # ------------------------------------------------------------ benchmarks

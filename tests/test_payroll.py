@@ -139,3 +139,17 @@ def test_currency_conversion_scales_only_money(spark):
     assert set(out) == {(2023, "USD"), (2023, "EUR"), (2024, "USD"), (2024, "EUR")}
     assert out[(2024, "EUR")].total_cost == 125.0 and out[(2024, "EUR")].fte == 5.0
     assert out[(2023, "USD")].total_cost == 100.0
+
+
+def test_nan_amounts_count_as_zero(spark):
+    from strata.operators.payroll import normalize_measures
+
+    lines = spark.createDataFrame([(float("nan"), 1.0, 0.0)], "base_salary double, fte double, overtime_hours double")
+    assert normalize_measures(lines).first()["base_salary"] == 0.0
+
+
+def test_locations_of_two_years_are_sorted(spark):
+    from strata.operators.reports import location_union
+
+    lines = spark.createDataFrame([("C", 2023), ("A", 2024), ("B", 2023), ("A", 2023), (None, 2024)], "location string, period int")
+    assert [tuple(r) for r in location_union(lines, (2023, 2024)).collect()] == [("A", True, True), ("B", True, False), ("C", True, False)]
