@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.exprs import growth_pct, ratio, relative_change, trend
 from strata.operators import payroll as P
-from strata.operators.reports import HOUR_COLUMNS, hours_from_sums
+from strata.operators.reports import HOUR_COLUMNS, band_group, hours_from_sums, selection_sums
 
 BY = ("period",)
 SUMMED = P.COSTS + ("fte", "planned_hours", "actual_hours", "overtime_hours") + P.ABSENCES
@@ -165,14 +165,25 @@ def utilization_bridge(sums: DataFrame, by=BY) -> DataFrame:
 
 
 def _with_previous(sums: DataFrame, by, period: str = "period") -> DataFrame:
-    """Join each period's sums to the previous period's (``p_`` prefix);
-    periods without a previous one are left out."""
-    prev = sums.select(*[F.col(c).alias(f"p_{c}") for c in sums.columns])
+    """Join each period's sums to the previous period's (``p_`` prefix).
+
+    Periods without a previous one are left out. With further group columns, a
+    group that is absent in one of two periods has zero sums there.
+    """
     keys = [c for c in by if c != period]
+    amounts = [c for c in sums.columns if c not in (*keys, period)]
+    prev = sums.select(*[F.col(c).alias(f"p_{c}") for c in sums.columns])
     cond = F.col(period) == F.col(f"p_{period}") + 1
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"p_{k}"))
-    return sums.join(prev, cond)
+    both = sums.join(prev, cond, "full").select(
+        F.coalesce(F.col(period), F.col(f"p_{period}") + 1).alias(period),
+        *[F.coalesce(k, f"p_{k}").alias(k) for k in keys],
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for a in amounts for c in (a, f"p_{a}")],
+    )
+    periods = sums.select(period).distinct()
+    follows = periods.select((F.col(period) + 1).alias(period)).join(periods, period, "left_semi")
+    return both.join(F.broadcast(follows), period, "left_semi")
 
 
 def cost_growth(sums: DataFrame, by=BY, period: str = "period") -> DataFrame:
@@ -290,3 +301,24 @@ def segment_cost_growth(lines: DataFrame, main: int, compare: int, segment: str
     arr = F.array(*[F.struct(F.lit(n).alias("category"), o.alias("old"), nw.alias("new")) for n, o, nw in cats])
     rows = two.select(segment, F.inline(arr))
     return rows.select(segment, "category", "old", "new", growth_pct("old", "new").alias("growth_pct"), trend("old", "new").alias("trend"))
+
+
+def segment_year_comparison(lines: DataFrame, main: int, compare: int, period: str = "period") -> DataFrame:
+    """Costs, premiums and overtime of two periods for every entity, band group
+    and collar selection (NULL: all lines); a period without lines is zero."""
+    dims = {P.ENTITY: F.col(P.ENTITY), "band_group": band_group(), P.COLLAR: F.col(P.COLLAR)}
+    premiums = F.col(P.PREMIUMS[0]) + F.col(P.PREMIUMS[1]) + F.col(P.PREMIUMS[2])
+    amounts = {c: F.col(c) for c in P.COSTS}
+    amounts |= {"total_cost": cost_total(), "total_premiums": premiums, "overtime_hours": F.col("overtime_hours")}
+    sides = {"new_": main, "old_": compare}
+    measures = {s + n: F.when(F.col(period) == p, c).otherwise(F.lit(0.0)) for s, p in sides.items() for n, c in amounts.items()}
+    sums = selection_sums(lines.filter(F.col(period).isin(main, compare)), dims, measures)
+
+    def metric(name: str, value) -> Column:
+        return F.struct(F.lit(name).alias("metric"), value("old_").alias("old"), value("new_").alias("new"))
+
+    items = [metric(n, lambda s, n=n: F.col(s + n)) for n in amounts]
+    items.append(metric("premium_per_overtime_hour", lambda s: ratio(s + "overtime_premium", s + "overtime_hours")))
+    items.append(metric("premium_share_pct", lambda s: ratio(s + "total_premiums", s + "total_cost") * 100))
+    rows = sums.select(*dims, F.inline(F.array(*items)))
+    return rows.withColumn("change", F.col("new") - F.col("old")).withColumn("growth_pct", growth_pct("old", "new"))

@@ -232,9 +232,12 @@ def build_history(snapshots: DataFrame, spec: HistorySpec, compat: bool = False)
     return replay_history(latest_rows(snapshots, spec), run_calendar(snapshots, spec.date_col), spec, compat)
 
 
-def init_history(clean: DataFrame, spec: HistorySpec, as_of) -> DataFrame:
+def init_history(clean: DataFrame, spec: HistorySpec, as_of, compat: bool = False) -> DataFrame:
     """Start a history from one cleaned snapshot: every row current on ``as_of``."""
     values = spec.value_cols(clean)
+    if compat:
+        clean = fingerprint(clean, list(spec.keys), spec.ordered_tracked(clean))
+        values = values + [ID_HASH, TRACKING_HASH]
     d = F.lit(as_of).cast("date")
     return clean.select(*values).withColumns(
         {"valid_from": d, "valid_to": d, "current_version": F.lit(True)}
@@ -346,9 +349,93 @@ def merge_history(history: DataFrame, snapshot: DataFrame, spec: HistorySpec, as
     return merged.unionByName(old.select(*values, *BOOKKEEPING))
 
 
+def append_runs(history: DataFrame, fresh: DataFrame, spec: HistorySpec, first_run) -> DataFrame:
+    """Continue a history with the history of later runs, in one join.
+
+    ``fresh`` is the history of the later runs alone and ``first_run`` their
+    earliest date. A current version whose key has the same tracked values on
+    ``first_run`` goes on: it keeps its values and start and takes the end of
+    the later one. Other current versions are retired.
+    """
+    values = spec.value_cols(fresh)
+    cols = [*values, *BOOKKEEPING]
+    old = history.filter(F.col("current_version")).select(F.struct(*cols).alias("o"))
+    new = fresh.select(F.struct(*cols).alias("n"))
+    cmp = [*spec.keys, *spec.ordered_tracked(fresh)]
+    same = F.col("n.valid_from") == F.lit(first_run)
+    for c in cmp:
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    had, has = F.col("o").isNotNull(), F.col("n").isNotNull()
+    joined = old.join(new, same, "full").select(
+        *[F.when(had, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c) for c in [*values, "valid_from"]],
+        F.when(has, F.col("n.valid_to")).otherwise(F.col("o.valid_to")).alias("valid_to"),
+        F.coalesce(F.col("n.current_version"), F.lit(False)).alias("current_version"),
+    )
+    return joined.unionByName(history.filter(~F.col("current_version")).select(*cols))
+
+
 # ------------------------------------------------------------------ slices
 
 
+def change_notes(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Add a ``Note`` that names the tracked columns in which each version
+    differs from the one before it: ``First Version`` for a key's first,
+    ``Returned`` when a key was away and came back the same."""
+    w = Window.partitionBy(*spec.keys).orderBy("valid_from")
+    tracked = spec.ordered_tracked(history)
+    before = history.withColumn("_before", F.lag(F.struct(*tracked)).over(w))
+    changed = F.concat_ws(
+        ", ", *[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in tracked]
+    )
+    note = (
+        F.when(F.col("_before").isNull(), F.lit("First Version"))
+        .when(changed == "", F.lit("Returned"))
+        .otherwise(F.concat(F.lit("Changed: "), changed))
+    )
+    return before.withColumn("Note", note).drop("_before")
+
+
+def movements(clean: DataFrame, runs: DataFrame, spec: HistorySpec, group: str) -> DataFrame:
+    """Headcount bridge per run and value of ``group``.
+
+    For every run but the first: keys in the previous run (``opening``) and in
+    this one (``closing``), and those that joined, left or moved between
+    groups. Each key's row emits its own events, which are summed map-side.
+    """
+    w = Window.partitionBy(*spec.keys).orderBy(spec.date_col)
+    rows = clean.join(runs.select(spec.date_col, "run_no", "last_run"), spec.date_col).select(
+        F.col(group).alias("_g"),
+        "run_no",
+        "last_run",
+        F.lag("run_no").over(w).eqNullSafe(F.col("run_no") - 1).alias("_was"),
+        F.lag(group).over(w).alias("_from"),
+        F.lead("run_no").over(w).eqNullSafe(F.col("run_no") + 1).alias("_stays"),
+    )
+    run, g = F.col("run_no"), F.col("_g")
+    moved = F.col("_was") & ~g.eqNullSafe(F.col("_from"))
+
+    def event(when: Column, at: Column, who: Column, kind: str) -> Column:
+        return F.when(when, F.struct(at.alias("at"), who.alias("who"), F.lit(kind).alias("kind")))
+
+    later, earlier = run > 1, run < F.col("last_run")
+    events = F.array(
+        event(earlier, run + 1, g, "opening"),
+        event(later & ~F.col("_was"), run, g, "joiners"),
+        event(later & moved, run, g, "transfers_in"),
+        event(earlier & ~F.col("_stays"), run + 1, g, "leavers"),
+        event(later & moved, run, F.col("_from"), "transfers_out"),
+        event(later, run, g, "closing"),
+    )
+    kinds = ["opening", "joiners", "transfers_in", "leavers", "transfers_out", "closing"]
+    counts = (
+        rows.select(F.inline(F.filter(events, lambda e: e.isNotNull())))
+        .groupBy("at", "who")
+        .agg(*[F.count_if(F.col("kind") == k).alias(k) for k in kinds])
+    )
+    dated = counts.join(runs.select(F.col("run_no").alias("at"), spec.date_col), "at")
+    return dated.select(spec.date_col, F.col("who").alias(group), *kinds)
+
+
 def history_slice(history: DataFrame, current: bool) -> DataFrame:
     """Current versions, or the retired (closed) ones."""
     flag = F.col("current_version")
@@ -364,6 +451,33 @@ def state_as_of(history: DataFrame, as_of) -> DataFrame:
 # ------------------------------------------------------------------- audit
 
 
+def count_set_aside(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Count the rows that cleaning leaves without a version, per check.
+
+    * ``null_key_rows``: rows with a NULL key, 0 where NULL keys match;
+    * ``conflicting_rows``: rows of a (date, key) whose latest load holds
+      different states, so that none can be chosen. Earlier loads that a
+      later one settles don't count.
+    """
+    keys, date_col, loaded = list(spec.keys), spec.date_col, spec.loaded_col
+    body = F.struct(*[F.col(c) for c in snapshots.columns if c not in set(keys) | {date_col, loaded}])
+    null_key = F.lit(False) if spec.null_keys_match else ~_all_present(keys)
+    loads = snapshots.groupBy(date_col, *keys, loaded).agg(
+        F.count(F.lit(1)).alias("n"), (~F.max(body).eqNullSafe(F.min(body))).alias("differ")
+    )
+    pairs = loads.groupBy(date_col, *keys).agg(
+        F.max(F.struct(loaded, "n", "differ")).alias("last"), F.sum("n").alias("n")
+    )
+    nulls = F.sum(F.when(null_key, F.col("n")))
+    conflicts = F.sum(F.when(~null_key & F.col("last.differ"), F.col("last.n")))
+    totals = pairs.agg(nulls.alias("null_key_rows"), conflicts.alias("conflicting_rows"))
+    checks = [
+        F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("rows"))
+        for c in totals.columns
+    ]
+    return totals.select(F.inline(F.array(*checks)))
+
+
 def audit_snapshots(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     """Count the snapshot rows a merge cannot classify cleanly, per check.
 

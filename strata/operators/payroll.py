@@ -58,6 +58,9 @@ BAND_GROUPS = {
     "biii_plus": ("BIII", "BII", "undefined"),
 }
 
+# Line total that some payrolls bring along.
+SUPPLIED = "total_individual_cost"
+
 WORKING_DAYS = 260
 HOURS_PER_DAY = 8
 OVERTIME_MULTIPLIER = 1.5
@@ -126,6 +129,14 @@ def group_cost(name: str) -> Column:
     return total
 
 
+def supplied_cost(df: DataFrame) -> Column:
+    """The line total that payroll supplies, or the sum of the eight costs for
+    lines (or payrolls) without one."""
+    if SUPPLIED not in df.columns:
+        return row_cost()
+    return F.coalesce(F.nanvl(F.col(SUPPLIED).cast("double"), F.lit(None)), row_cost())
+
+
 def add_row_costs(df: DataFrame) -> DataFrame:
     """Add ``row_cost`` and the five cost groups to normalised lines."""
     return df.withColumns({"row_cost": row_cost(), **{g: group_cost(g) for g in GROUPS}})
@@ -178,5 +189,3 @@ def filter_segments(
     if location and location != "ALL":
         cond = cond & (F.col(LOCATION) == location)
     return df.filter(cond)
-
-

@@ -22,8 +22,10 @@ short.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.sizing import broadcast_if_small, join_on_keys
@@ -34,9 +36,11 @@ DIRECT = 4096
 
 def exact_median(values: DataFrame, groups: list[str], value: str, buckets: int = BUCKETS, direct: int = DIRECT) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
-    the two middle values for an even count. NULL values are ignored; a NULL
-    group key is a group of its own."""
-    vals = values.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    the two middle values for an even count. NULL and NaN values are ignored,
+    infinite ones count as the least and greatest; a NULL group key is a group
+    of its own."""
+    vals = values.select(*groups, F.nanvl(F.col(value).cast("double"), F.lit(None)).alias("_v"))
+    vals = vals.filter(F.col("_v").isNotNull())
     vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = vals.groupBy(*groups).agg(
@@ -66,6 +70,12 @@ def exact_median(values: DataFrame, groups: list[str], value: str, buckets: int
         vals.unpersist()
 
 
+def _quarter(c: Column) -> Column:
+    """A quarter of the value, infinite values counting as the largest double."""
+    top = F.lit(sys.float_info.max)
+    return F.greatest(F.least(c, top), -top) / 4
+
+
 def _refine(vals: DataFrame, state: DataFrame, groups: list[str], buckets: int, direct: int) -> DataFrame:
     lo, hi, v = F.col("_lo"), F.col("_hi"), F.col("_v")
     # A range holding one distinct value answers itself.
@@ -86,8 +96,11 @@ def _refine(vals: DataFrame, state: DataFrame, groups: list[str], buckets: int,
     )
 
     # Many candidates: narrow the range to the bucket holding the rank.
-    width = (hi - lo) / buckets
-    bucket = F.least(F.lit(buckets - 1), F.floor((v - lo) / width)).cast("int")
+    # Quarters of finite values keep the differences finite. A range too small
+    # to divide splits into its least value and the rest, so every pass narrows.
+    start, width = _quarter(lo), (_quarter(hi) - _quarter(lo)) / buckets
+    inside = F.least(F.lit(buckets - 1), F.floor((_quarter(v) - start) / width))
+    bucket = F.when(width > 0, inside).otherwise((v > lo).cast("int")).cast("int")
     counts = cand.filter(~few).groupBy(*target, "_below", bucket.alias("_b")).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")
     )

@@ -114,14 +114,13 @@ def monthly_costs(lines: DataFrame, date_col: str = "pay_date", period_col: str
     """
     if date_col not in lines.columns:
         raise ValueError(f"payroll has no {date_col} column")
-    paid = lines.filter(F.year(date_col) == F.col(period_col))
-    sums = paid.groupBy(F.col(period_col).alias("year"), F.month(date_col).alias("month")).agg(_sum("row_cost").alias("monthly_cost"))
-    years = lines.select(F.col(period_col).alias("year")).distinct()
-    spine = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    out = spine.join(sums, ["year", "month"], "left")
-    return out.select(
-        F.col("year").cast("int"), F.col("month").cast("int"), F.coalesce("monthly_cost", F.lit(0.0)).alias("monthly_cost")
-    )
+    counted = F.year(date_col) == F.col(period_col)
+    costs = [
+        F.struct(F.lit(m).alias("month"), _sum(F.when(counted & (F.month(date_col) == m), F.col("row_cost"))).alias("monthly_cost"))
+        for m in range(1, 13)
+    ]
+    years = lines.groupBy(F.col(period_col).cast("int").alias("year")).agg(F.array(*costs).alias("_months"))
+    return years.select("year", F.inline("_months"))
 
 
 def derived_overtime(lines: DataFrame, by=BY) -> DataFrame:
@@ -135,17 +134,23 @@ def derived_overtime(lines: DataFrame, by=BY) -> DataFrame:
 def efficiency_ratios(lines: DataFrame, by=BY) -> DataFrame:
     """Cost per planned and per actual hour, overtime shares of actual hours
     (recorded and derived) and absence cost as a share of base salary."""
-    beyond = F.greatest(F.lit(0.0), F.col("actual_hours") - F.col("planned_hours"))
-    s = lines.groupBy(*by).agg(
-        _sum("row_cost").alias("cost"),
-        _sum("planned_hours").alias("planned"),
-        _sum("actual_hours").alias("actual"),
-        _sum("overtime_hours").alias("overtime"),
-        _sum(beyond).alias("derived"),
-        _sum(P.absence_cost()).alias("absence_cost"),
-        _sum("base_salary").alias("base"),
-    )
-    return s.select(
+    return _efficiency(lines.groupBy(*by).agg(*[_sum(c).alias(n) for n, c in _efficiency_sums().items()]), by)
+
+
+def _efficiency_sums() -> dict[str, Column]:
+    return {
+        "cost": F.col("row_cost"),
+        "planned": F.col("planned_hours"),
+        "actual": F.col("actual_hours"),
+        "overtime": F.col("overtime_hours"),
+        "derived": F.greatest(F.lit(0.0), F.col("actual_hours") - F.col("planned_hours")),
+        "absence_cost": P.absence_cost(),
+        "base": F.col("base_salary"),
+    }
+
+
+def _efficiency(sums: DataFrame, by) -> DataFrame:
+    return sums.select(
         *by,
         ratio("cost", "planned").alias("cost_per_planned_hour"),
         ratio("cost", "actual").alias("cost_per_actual_hour"),
@@ -225,10 +230,8 @@ def segment_cost_cube(lines: DataFrame, by=BY) -> DataFrame:
     that grows with the number of segments, not lines; the cube of
     selections is then taken over those sums.
     """
-    groups = [F.when(F.col(P.BAND).isin(list(bands)), F.lit(name)) for name, bands in P.BAND_GROUPS.items()]
-    band_group = F.coalesce(*groups)
     premiums = F.col("work_conditions_premium") + F.col("overtime_premium") + F.col("other_premiums")
-    base = lines.groupBy(*by, F.col(P.ENTITY).alias("entity"), band_group.alias("band_group"), F.col(P.COLLAR).alias("collar")).agg(
+    base = lines.groupBy(*by, F.col(P.ENTITY).alias("entity"), band_group().alias("band_group"), F.col(P.COLLAR).alias("collar")).agg(
         F.count(F.lit(1)).alias("lines"),
         _sum("row_cost").alias("total_cost"),
         _sum("fte").alias("total_fte"),
@@ -258,6 +261,44 @@ def segment_cost_cube(lines: DataFrame, by=BY) -> DataFrame:
     )
 
 
+def selection_sums(lines: DataFrame, dims: dict[str, Column], measures: dict[str, Column], by=()) -> DataFrame:
+    """Sums of ``measures`` for every combination of selections, NULL in a
+    dimension meaning all lines. Lines without a value count in those only.
+
+    Lines are summed per segment first, so the cube works on segments. Amounts
+    that cancel leave a rounding rest in floating point, which would turn a
+    ratio to them into nonsense; a sum below a millionth of a millionth of
+    its absolute amounts is 0.
+    """
+    base = lines.groupBy(*by, *[c.alias(d) for d, c in dims.items()]).agg(
+        *[_sum(c).alias(m) for m, c in measures.items()], *[_sum(F.abs(c)).alias(f"_abs_{m}") for m, c in measures.items()]
+    )
+    cube = base.cube(*by, *dims).agg(
+        *[F.sum(c).alias(c) for m in measures for c in (m, f"_abs_{m}")],
+        *[F.grouping(c).alias(f"_g_{c}") for c in [*by, *dims]],
+    )
+    keep = F.lit(True)
+    for c in by:
+        keep = keep & (F.col(f"_g_{c}") == 0)
+    for c in dims:
+        keep = keep & ((F.col(f"_g_{c}") == 1) | F.col(c).isNotNull())
+    settled = [
+        F.when(F.abs(m) <= F.col(f"_abs_{m}") * 1e-12, F.lit(0.0)).otherwise(F.col(m)).alias(m) for m in measures
+    ]
+    return cube.filter(keep).select(*by, *dims, *settled)
+
+
+def band_group() -> Column:
+    """The band group of a line, NULL for a band in none."""
+    return F.coalesce(*[F.when(F.col(P.BAND).isin(list(bands)), F.lit(name)) for name, bands in P.BAND_GROUPS.items()])
+
+
+def segment_efficiency(lines: DataFrame, by=BY) -> DataFrame:
+    """The five efficiency ratios for every entity, band and collar selection."""
+    dims = {c: F.col(c) for c in (P.ENTITY, P.BAND, P.COLLAR)}
+    return _efficiency(selection_sums(lines, dims, _efficiency_sums(), by), [*by, *dims])
+
+
 # ------------------------------------------------------------- overtime
 
 

@@ -11,13 +11,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.exprs import ratio
 from strata.operators import compare as C
+from strata.operators import history as H
 from strata.operators import payroll as P
 from strata.operators import planning as J
 from strata.operators import reports as R
+from strata.plans import worker
 from strata.sources import store
 from strata.sources.tables import scan_table
 
@@ -25,6 +28,7 @@ BASE_PERIOD = 2024
 COMPARE_PERIOD = 2023
 SEGMENT_FILTER = {"entities": ("Operations", "Finance"), "band_group": "below_biii", "collar": "BC"}
 LOAD_STORE = "payroll_lines"
+RATES_STORE = "rate_card"
 DASHBOARD_STORE = "payroll_dashboard"
 # Report tables written at once; each write is its own Spark job.
 DASHBOARD_WRITERS = 8
@@ -175,6 +179,63 @@ def segment_cost_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.segment_cost_cube(lines(spark, source_dir))
 
 
+def payroll_segment_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost per hour, overtime share and absence cost share for every entity,
+    band and collar selection of each pay year."""
+    return R.segment_efficiency(lines(spark, source_dir))
+
+
+def segment_year_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """2024 against 2023 for every entity, band group and collar selection."""
+    return C.segment_year_comparison(lines(spark, source_dir), BASE_PERIOD, COMPARE_PERIOD)
+
+
+def supplied_costs(payroll: DataFrame) -> DataFrame:
+    """Cost per segment from the line totals that payroll supplies, beside the
+    sum of the eight costs; lines without a supplied total count with that."""
+    prepared = P.prepare_lines(payroll)
+    prepared = prepared.withColumns({"_cost": P.supplied_cost(prepared), "_parts": P.row_cost()})
+    dims = {"entity": P.ENTITY, "band": P.BAND, "location": P.LOCATION, "collar": P.COLLAR}
+    sums = R.by_dimension(prepared, dims, ["period", "fte", "_cost", "_parts"]).groupBy("period", "dimension", "value").agg(
+        F.sum("fte").alias("fte"), F.sum("_cost").alias("total_cost"), F.sum("_parts").alias("component_cost")
+    )
+    return sums.withColumn("cost_per_fte", ratio("total_cost", "fte"))
+
+
+def payroll_organisation_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payroll cost by the organisation and cost centre that each worker
+    belonged to on the pay date, as their latest snapshot by then says.
+
+    Lines are summed per worker and pay date first. These sums and the worker
+    states share one window per worker, so no line is joined to all states.
+    """
+    org = ["Supervisory_Organisation_ID", "Cost_Center_Code"]
+    workers = worker.conform(worker.snapshots(spark, source_dir))
+    states = H.latest_rows(workers, worker.spec_for(workers)).select(
+        worker.KEY, F.col(worker.DATE).alias("_on"), F.struct(*org).alias("_org")
+    )
+    paid = lines(spark, source_dir).groupBy(worker.KEY, F.col("pay_date").cast("date").alias("_on"), "period").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("fte").alias("fte"),
+        F.sum("overtime_hours").alias("overtime_hours"), F.sum("row_cost").alias("total_cost"),
+    )
+    # A state on the pay date itself counts, so states come first on each date.
+    w = Window.partitionBy(worker.KEY).orderBy("_on", F.col("lines").isNotNull())
+    both = paid.unionByName(states, allowMissingColumns=True)
+    assigned = both.withColumn("_org", F.last("_org", ignorenulls=True).over(w)).filter(F.col("lines").isNotNull())
+    return assigned.groupBy("period", F.col("_org").isNotNull().alias("assigned"), *[F.col(f"_org.{c}").alias(c) for c in org]).agg(
+        *[F.sum(c).alias(c) for c in ("lines", "fte", "overtime_hours", "total_cost")]
+    )
+
+
+def rate_card_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recompute the hiring rate card from the 2024 payroll and store it for
+    later projections."""
+    year = lines(spark, source_dir).filter(F.col("period") == BASE_PERIOD)
+    card = J.refreshed_rates(year, scan_table(spark, source_dir, "rate_card"))
+    version = store.write_version(spark, store.table_root(spark, RATES_STORE), card)
+    return store.read_version(spark, version, schema=card.schema)
+
+
 # ---------------------------------------------------------------- overtime
 
 

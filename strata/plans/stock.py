@@ -9,9 +9,12 @@ description and base unit are kept from each version's first run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import history as H
+from strata.operators import retention as R
 from strata.plans import history_jobs as J
 from strata.sources import store
 from strata.sources.tables import scan_table
@@ -21,6 +24,8 @@ KEYS = ("material", "batch", "plant", "storage_location", "special_stock_indicat
 TRACKED = ("valuation_type", "unrestricted_stock", "scheduled_for_delivery", "restricted_stock")
 CARRIED = ("material_description", "base_unit")
 HISTORY_STORE = "stock_history"
+RETENTION_STORE = "stock_month_ends"
+AS_OF = dt.date(2024, 7, 15)
 
 SPEC = H.HistorySpec(
     keys=KEYS,
@@ -74,6 +79,19 @@ def stock_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.audit_snapshots(snapshots(spark, source_dir), SPEC)
 
 
+def stock_state_as_of(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each stock position's version valid on ``as_of``."""
+    return H.state_as_of(history(spark, source_dir), as_of)
+
+
+def stock_month_end_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thin the stacked extracts to month-ends plus the latest date and store
+    the result as the new version of the retained table."""
+    kept = R.retain_month_ends(snapshots(spark, source_dir), SPEC.date_col)
+    version = store.write_version(spark, store.table_root(spark, RETENTION_STORE), kept)
+    return store.read_version(spark, version, schema=kept.schema)
+
+
 def merge_latest(spark: SparkSession, root: str, delivery: DataFrame) -> DataFrame:
     """Merge one delivered stock extract into the history stored at ``root``."""
     return J.merge_snapshot(spark, root, delivery, SPEC)

@@ -13,6 +13,7 @@ Every job takes the session and the folder holding the tables.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ CASTS = {"Is_Manager": ("string",), "Full_Time_Equivalent_Percentage": ("int", "
 UNTRACKED = (DATE, "Effective_Date", LOADED)
 HISTORY_STORE = "worker_history"
 RETENTION_STORE = "worker_month_ends"
+MONTH_END_HISTORY_STORE = "worker_month_end_history"
 AS_OF = dt.date(2024, 7, 15)
 
 
@@ -84,10 +86,18 @@ def worker_history_clean_start(spark: SparkSession, source_dir: str) -> DataFram
     return J.clean_start(spark, store.table_root(spark, HISTORY_STORE), rows, spec)
 
 
-def merge_latest(spark: SparkSession, root: str, delivery: DataFrame) -> DataFrame:
-    """Merge one delivered worker snapshot into the history stored at ``root``."""
+def merge_latest(spark: SparkSession, root: str, delivery: DataFrame, compat: bool = False) -> DataFrame:
+    """Merge one delivered worker snapshot into the history stored at ``root``.
+    ``compat`` continues a history kept with its delimited strings."""
     rows = conform(delivery)
-    return J.merge_snapshot(spark, root, rows, spec_for(rows))
+    return J.merge_snapshot(spark, root, rows, spec_for(rows), compat=compat)
+
+
+def merge_grown(spark: SparkSession, root: str, deliveries: DataFrame) -> DataFrame:
+    """Merge later worker snapshots with all columns they bring into the history
+    stored at ``root``; a new column is tracked from its first run on."""
+    rows = H.conform_snapshot(deliveries, casts=CASTS)
+    return J.merge_runs(spark, root, rows, spec_for(rows))
 
 
 def worker_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,6 +147,38 @@ def worker_month_end_retention(spark: SparkSession, source_dir: str) -> DataFram
     return store.read_version(spark, version, schema=kept.schema)
 
 
+def worker_month_end_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Worker history over the month-end extracts alone, the usual archive of
+    monthly extracts. The delivered ``Effective_Date`` is the run date."""
+    rows = conform(R.retain_month_ends(snapshots(spark, source_dir), "Effective_Date"))
+    spec = dataclasses.replace(spec_for(rows), date_col="Effective_Date")
+    return J.build_and_store(spark, store.table_root(spark, MONTH_END_HISTORY_STORE), rows, spec)
+
+
+def worker_history_change_notes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The worker history with a note on every version that names the fields
+    that changed."""
+    rows, spec = _prepared(spark, source_dir)
+    return H.change_notes(H.build_history(rows, spec), spec)
+
+
+def month_states(rows: DataFrame) -> DataFrame:
+    """The rows of the last snapshot date of each calendar month."""
+    dates = rows.select(DATE).distinct().groupBy(F.trunc(DATE, "month").alias("_m")).agg(F.max(DATE).alias(DATE))
+    return rows.join(F.broadcast(dates.select(DATE)), DATE, "left_semi")
+
+
+def workforce_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Joiners, leavers and transfers between each month's opening and closing
+    headcount, per function. A month's state is its last snapshot; terminated
+    workers count as absent."""
+    rows, spec = _prepared(spark, source_dir)
+    rows = month_states(rows)
+    active = H.latest_rows(rows, spec).filter(~F.col("Worker_Status").eqNullSafe("Terminated"))
+    moves = H.movements(active, H.run_calendar(rows, DATE), spec, "Function")
+    return moves.select(F.trunc(DATE, "month").alias("month"), *[c for c in moves.columns if c != DATE])
+
+
 def worker_snapshot_stack(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest snapshot stacked onto the de-duplicated historic ones."""
     current, historic = R.split_latest(snapshots(spark, source_dir), DATE)
@@ -150,3 +192,11 @@ def stream_ingest(spark: SparkSession, arrivals: DataFrame, root: str, checkpoin
 
     spec = spec_for(conform(arrivals))
     return start_ingest(spark, arrivals, root, spec, conform, checkpoint, available_now)
+
+
+def reset_ingest(spark: SparkSession, arrivals: DataFrame, root: str, first_run: dt.date) -> None:
+    """Discard the worker history that a stopped stream keeps under ``root`` and
+    start a new one from ``first_run``. ``arrivals`` gives the row layout."""
+    from strata.streaming.ingest import reset_history
+
+    reset_history(spark, root, spec_for(conform(arrivals)), conform, first_run)

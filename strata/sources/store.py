@@ -14,8 +14,9 @@ deleted or overwritten; old versions stay for audit and recovery. A version
 may carry side tables (for instance the run dates of a history) in
 sub-folders written before the main table, whose marker commits them all.
 
-The store root comes from the session: ``spark.checkpoint.dir`` names the
-shared folder of the cluster, and tables live under ``<that>/strata``.
+The store root comes from the session. ``spark.strata.tables.dir`` names the
+folder that holds the tables across sessions; where it is unset, tables live
+under ``<spark.checkpoint.dir>/strata``, the shared folder of the cluster.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 VERSION_DIR = re.compile(r"^v=(\d+)$")
 MAIN = "table"
+SCHEMA = "schema"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -65,7 +67,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def table_root(spark: SparkSession, name: str) -> str:
-    return f"{shared_root(spark)}/{name}"
+    """The folder of the stored table ``name``."""
+    root = spark.conf.get("spark.strata.tables.dir", None)
+    return f"{root.rstrip('/') if root else shared_root(spark)}/{name}"
 
 
 @dataclass(frozen=True)
@@ -153,10 +157,17 @@ def read_latest(spark: SparkSession, root: str, part: str = MAIN, schema=None) -
     return read_version(spark, version, part, schema)
 
 
-def read_history_table(spark: SparkSession, version: Version) -> DataFrame:
-    """A stored history table, its ``current_version`` partition column typed
-    as boolean again (partition values are read back as text)."""
-    from pyspark.sql import functions as F
+def write_history_version(spark: SparkSession, root: str, history: DataFrame, sides: dict[str, DataFrame]) -> Version:
+    """Write a history partitioned by ``current_version``.
+
+    A partitioned table without rows has no files to read a schema from, so
+    each version also stores an empty table with the history's columns.
+    """
+    shape = spark.createDataFrame([], history.schema)
+    return write_version(spark, root, history, sides={**sides, SCHEMA: shape}, partition_by=["current_version"])
 
-    hist = read_version(spark, version)
-    return hist.withColumn("current_version", F.col("current_version").cast("boolean"))
+
+def read_history_table(spark: SparkSession, version: Version) -> DataFrame:
+    """A stored history, with the columns and types it was written with."""
+    schema = read_version(spark, version, SCHEMA).schema
+    return read_version(spark, version, schema=schema).select(*schema.names)
