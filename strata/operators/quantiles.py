@@ -64,7 +64,8 @@ def exact_median(values: DataFrame, groups: list[str], value: str, buckets: int
         ).checkpoint()
         while state.filter(F.col("_answer").isNull()).limit(1).count() > 0:
             state = _refine(vals, state, groups, buckets, direct).checkpoint()
-        picked = state.groupBy(*groups).agg(F.avg("_answer").alias("median"))
+        low, high = F.min("_answer"), F.max("_answer")
+        picked = state.groupBy(*groups).agg(F.when(low == high, low).otherwise(F.avg("_answer")).alias("median"))
         return picked.checkpoint()
     finally:
         vals.unpersist()

@@ -25,3 +25,14 @@ def test_exact_median_matches_brute_force(spark):
         if v is not None:
             groups.setdefault(g, []).append(v)
     assert got == {g: statistics.median(vs) for g, vs in groups.items()}
+
+
+def test_values_that_are_no_finite_numbers(spark):
+    inf, nan = float("inf"), float("nan")
+    rows = [("nan", float(v)) for v in range(101)] + [("nan", nan)] * 50
+    rows += [("ends", float(v)) for v in range(101)] + [("ends", inf)] * 40 + [("ends", -inf)] * 40
+    rows += [("most", inf)] * 150 + [("most", 1.0)] * 20
+    rows += [("wide", 1.7e308)] * 90 + [("wide", -1.7e308)] * 80 + [("tiny", 5e-324)] * 90 + [("tiny", 0.0)] * 80
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", buckets=4, direct=8).collect()}
+    assert got == {"nan": 50.0, "ends": 50.0, "most": inf, "wide": 1.7e308, "tiny": 5e-324}
