@@ -166,7 +166,10 @@ def entity_band_cost_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost per FTE as a band x entity matrix per pay year, one column per
     entity. The entity list (the matrix width) is read first; it grows with
     the number of entities, not with the lines."""
-    pairs = R.entity_band_costs(lines(spark, source_dir))
+    return _cost_matrix(R.entity_band_costs(lines(spark, source_dir)))
+
+
+def _cost_matrix(pairs: DataFrame) -> DataFrame:
     entities = [r[0] for r in pairs.select(P.ENTITY).distinct().orderBy(P.ENTITY).collect()]
     return R.cost_matrix(pairs, entities)
 
@@ -394,7 +397,11 @@ def projected_cost_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def projected_premium_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    projected = _projected(spark, source_dir).withColumn("_cost", C.cost_total())
+    return _projected_premiums(_projected(spark, source_dir))
+
+
+def _projected_premiums(projected: DataFrame) -> DataFrame:
+    projected = projected.withColumn("_cost", C.cost_total())
     out = R.premiums_from_sums(projected, ("scenario_id",))
     return out.select(
         "scenario_id", "work_conditions_premium", "overtime_premium", "other_premiums", "total_premiums",
@@ -424,7 +431,8 @@ def dashboard_reports(
     projected = keep(J.projected_sums(base, plan, BASE_PERIOD))
     monthly = keep(J.monthly_projection(_monthly_actual(prepared), plan, plan))
     totals = keep(R.cost_totals(prepared))
-    segments = R.entity_band_costs(prepared)
+    segments = keep(R.entity_band_costs(prepared))
+    per_segment = ("period", *P.SEGMENTS)
     return {
         "cost_totals": totals,
         "absence_costs": R.absence_costs(prepared),
@@ -432,14 +440,21 @@ def dashboard_reports(
         "derived_overtime": R.derived_overtime(prepared),
         "efficiency_ratios": R.efficiency_ratios(prepared),
         "dimension_summary": R.dimension_summary(prepared),
+        "dimension_benchmark": R.dimension_benchmark(prepared),
         "dimension_benchmark_approx": R.dimension_benchmark_approx(prepared),
         "location_kpis": R.location_kpis(prepared),
         "location_staffing": R.location_staffing(prepared),
         "location_collar_counts": R.collar_counts(prepared),
         "band_summary": R.band_summary(prepared),
         "entity_band_costs": segments,
+        "entity_band_cost_matrix": _cost_matrix(segments),
         "compensation_averages": R.compensation_averages(prepared),
         "segment_cost_cube": R.segment_cost_cube(prepared),
+        "segment_cost_totals": R.cost_totals(prepared, per_segment),
+        "segment_hours_metrics": R.hours_metrics(prepared, per_segment),
+        "segment_premium_metrics": R.premium_metrics(prepared, per_segment),
+        "segment_efficiency": R.segment_efficiency(prepared),
+        "segment_year_comparison": C.segment_year_comparison(prepared, BASE_PERIOD, COMPARE_PERIOD),
         "overtime_summary": R.overtime_summary(prepared),
         "overtime_by_collar": R.overtime_by_collar(prepared),
         "overtime_hotspots": R.overtime_hotspots(prepared),
@@ -448,6 +463,7 @@ def dashboard_reports(
         "premium_metrics": R.premium_metrics(prepared),
         "dimension_values": R.dimension_values(prepared),
         "available_bands": R.available_bands(rates),
+        "location_union": R.location_union(prepared, (COMPARE_PERIOD, BASE_PERIOD)),
         "cost_breakdown": C.cost_breakdown(sums),
         "cost_per_fte_bridge": C.cost_per_fte_bridge(sums),
         "attendance_bridge": C.attendance_bridge(sums),
@@ -462,6 +478,8 @@ def dashboard_reports(
         "segment_cost_growth": C.segment_cost_growth(prepared, BASE_PERIOD, COMPARE_PERIOD),
         "currency_conversion": J.convert_currency(totals.select("period", *MONEY), list(MONEY), fx),
         "hire_projection": J.hire_projection(projected),
+        "hire_projection_compat": J.hire_projection_compat(base, plan, BASE_PERIOD),
+        "projected_premium_metrics": _projected_premiums(projected),
         "hire_unit_costs": J.hire_unit_costs(plan),
         "projection_growth": J.projection_growth(base, projected, BASE_PERIOD),
         "scenario_sweep": J.scenario_sweep(base, plan, period=BASE_PERIOD),
@@ -475,11 +493,10 @@ def payroll_dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame
     """Recompute every payroll report for all pay years, segments and
     scenarios in one run and store them together as a new dashboard version.
 
-    The prepared lines are checkpointed once to the shared checkpoint folder,
-    so each report is a small aggregation over them instead of a new pass
-    over the raw table. Returns one row per stored report with its row count.
+    The prepared lines are stored once, by pay year. Each report is then an
+    aggregation that reads only its own columns of that table. Returns one row per stored report with its row count.
     """
-    prepared = lines(spark, source_dir).checkpoint()
+    prepared = P.add_row_costs(payroll_load_periods(spark, source_dir))
     shared: list[DataFrame] = []
 
     def keep(df: DataFrame) -> DataFrame:
