@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,10 +23,15 @@ STEM_LETTERS = (5, 6, 7)
 TREES = 20
 SECOND_PERSON = ("you", "your", "yours", "du", "dich", "dein", "ihr", "tu", "toi", "vous", "votre", "te", "tus", "usted")
 NEAR_WORDS = 5
+# Words whose weight a task remembers.
+CACHED_WORDS = 300_000
 FEATURES = ("density", "kinds", "strength", "hits", "near_you", "capitals", "marks", "spelled", "repeats", "log_words")
 
 _WORDS = re.compile(r"[^\W\d_]+")
-_SPELLED = re.compile(r"(?<!\w)(?:\w[ .*_-]){3,}\w(?!\w)|[^\W\d_]+[@$*0134]+[^\W\d_]+")
+# Disguised words: letters set apart, and signs or digits between letters.
+_SPACED = re.compile(r"(?<!\w)(?:\w[ .*_-]){3,}\w(?!\w)")
+_MASKED = re.compile(r"[@$*0134](?<=[^\W\d_].)[@$*0134]*[^\W\d_]")
+_MARKS = re.compile(r"[!?*#$%&]")
 
 
 def terms_of(words: list[str]) -> set[str]:
@@ -60,20 +67,27 @@ def learn_lexicon(labelled: DataFrame, text_col: str, label_col: str) -> dict[st
     return {r["term"]: r["weight"] for r in best.collect()}
 
 
-def features_of(text: str, lexicon: dict[str, float]) -> list[float]:
+def word_weights(lexicon: dict[str, float]) -> Callable[[str], float]:
+    """The weight of a word: that of its strongest term, 0 if it has none."""
+
+    def weight(word: str) -> float:
+        return max([lexicon.get(term, 0.0) for term in terms_of([word])])
+
+    return lru_cache(CACHED_WORDS)(weight)
+
+
+def features_of(text: str, weight: Callable[[str], float]) -> list[float]:
     """The dense features of one text, in the order of ``FEATURES``."""
     words = _WORDS.findall(text)
     lower = [w.lower() for w in words]
-    weights = {
-        w: max([lexicon.get(w, 0.0), *[lexicon.get(w[:n] + "-", 0.0) for n in STEM_LETTERS if len(w) > n]])
-        for w in set(lower)
-    }
-    hits = [i for i, w in enumerate(lower) if weights[w]]
+    counts = Counter(lower)
+    weights = {w: found for w in counts if (found := weight(w))}
+    hits = [i for i, w in enumerate(lower) if w in weights] if weights else []
     total = max(1, len(words))
     near = sum(any(w in SECOND_PERSON for w in lower[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]) for i in hits)
     capitals = sum(w.isupper() and len(w) > 1 for w in words)
-    marks = len(re.findall(r"[!?*#$%&]", text))
-    repeats = max(Counter(lower).values(), default=0)
+    marks = len(_MARKS.findall(text))
+    repeats = max(counts.values(), default=0)
     return [
         len(hits) / total,
         float(len({lower[i] for i in hits})),
@@ -82,7 +96,7 @@ def features_of(text: str, lexicon: dict[str, float]) -> list[float]:
         near / total,
         capitals / total,
         marks / max(1, len(text)),
-        len(_SPELLED.findall(text)) / total,
+        (len(_SPACED.findall(text)) + len(_MASKED.findall(text))) / total,
         repeats / total,
         float(total.bit_length()),
     ]
@@ -118,8 +132,10 @@ def score_toxicity(
     vector = ", ".join(f"_{name} double" for name in FEATURES)
 
     def make():
+        weight = word_weights(lexicon.value)
+
         def compute(texts: list[bytes]) -> list:
-            rows = [features_of(t.decode(), lexicon.value) for t in texts]
+            rows = [features_of(t.decode(), weight) for t in texts]
             return [[r[i] for r in rows] for i in range(len(FEATURES))]
 
         return compute
