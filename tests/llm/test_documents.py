@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -18,7 +19,7 @@ from strata.llm.packing import pack_pieces, plan_sequences, token_pieces
 from strata.llm.secrets import find_candidates, find_secrets
 from strata.llm.sharding import assign_shards
 from strata.llm.simhash import fingerprint, near_duplicates, similar_links
-from strata.llm.toxicity import score_toxicity
+from strata.llm.toxicity import FEATURES, features_of, score_toxicity, word_weights
 
 
 def tokenizer(name):
@@ -150,6 +151,16 @@ def test_license_notices(spark, no_docs):
     assert find_notices(no_docs).isEmpty()
 
 
+def test_toxicity_features():
+    weight = word_weights({"awful": 2.0, "terri-": 3.0})
+    assert [weight(w) for w in ("awful", "terrible", "terri", "nice")] == [2.0, 3.0, 0.0, 0.0]
+    # Made up: a word with its letters set apart, two with signs between letters, and plain numbers.
+    got = dict(zip(FEATURES, features_of("You AWFUL a w f u l b@d s**d 10 3 x 4 terrible", weight), strict=True))
+    assert got["hits"] == 2 and got["kinds"] == 2
+    assert got["spelled"] * len(re.findall(r"[^\W\d_]+", "You AWFUL a w f u l b@d s**d x terrible")) == pytest.approx(3)
+    assert features_of("", weight)[0] == 0
+
+
 def test_toxicity_finds_held_out_rows(spark, odd_docs, no_docs):
     rows = [(i, f"word{i % 7} this that {'you awful fool' if i % 3 == 0 else 'a nice day'} more {i}", int(i % 3 == 0)) for i in range(300)]
     docs = spark.createDataFrame([r[:2] for r in rows] + [(900, None)], "doc_id bigint, text string")
