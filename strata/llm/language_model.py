@@ -159,8 +159,7 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
 
     The model mixes word pairs with single words. Their counts are rounded to
     levels and kept in a Bloom filter that tasks probe level by level. All
-    single words are in it, and pairs of words from the head of the
-    vocabulary that occur more than once. The base needs exact counts: tasks
+    single words are in it, and all pairs that occur more than once. The base needs exact counts: tasks
     hold those of the million most frequent words, and the others are joined
     in Spark, so no table of the whole vocabulary is sent around.
 
@@ -189,12 +188,11 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
         at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
         return np.where(keys[at] == found, counts[at], 0)
 
-    def frequent_pairs(text: bytes) -> np.ndarray:
+    def pairs_in(text: bytes) -> np.ndarray:
         found = word_hashes(text)
-        known = look_up(found) > 1
-        return pairs_of(found[:-1], found[1:])[known[:-1] & known[1:]]
+        return pairs_of(found[:-1], found[1:])
 
-    pairs = _counted(training, text_col, frequent_pairs).filter("c > 1")
+    pairs = _counted(training, text_col, pairs_in).filter("c > 1")
     model = spark.sparkContext.broadcast(build_filter(stage(words.unionByName(pairs), "ngram-counts")))
     mass = sum(r["count"] * VALUES[np.searchsorted(STEPS, r["c"], side="right")] for r in sizes)
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.llm import language_model
 from strata.llm.chat import format_conversations, loss_text, read_turns
 from strata.llm.decontamination import find_contamination, words_of
 from strata.llm.exact_dedup import exact_duplicates
@@ -181,6 +182,16 @@ def test_language_model_base_is_exact(odd_docs, no_docs):
     assert score_texts(no_docs, F.lit(True)).isEmpty()
 
 
+def test_language_model_knows_pairs_of_rare_words(spark, monkeypatch):
+    texts = ["the the the the the the", "rare pair", "rare pair", "rare pair", "pair rare"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    scores = []
+    for held in (1_000_000, 1):
+        monkeypatch.setattr(language_model, "HEAD_WORDS", held)
+        scores.append({r["doc_id"]: pytest.approx(r["score"]) for r in score_texts(docs, F.lit(True)).collect()})
+    assert scores[0] == scores[1] and scores[0][1].expected > scores[0][4].expected
+
+
 def test_secrets(spark, no_docs):
     # Made-up credentials and lookalikes.
     rows = [(f"{i:x}9f8e7d6c5b4a39281706f5e4d3c2b1a{i:04x}", 'token = "' if i % 2 else "commit ", '" x', i % 2) for i in range(200)]
