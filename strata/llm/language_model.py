@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.llm.tables import ASCII_LOWER, map_text, stage
+from strata.llm.tables import ASCII_LOWER, SLICE_BYTES, stage
 
 # Words whose exact counts every task holds (16 MB); the rest are joined.
 HEAD_WORDS = 1_000_000
 BITS_PER_ENTRY = 12
 PROBES = 4
+# A slice of the filter holds about so many entries at most, and is asked for
+# the n-grams of about so many tokens.
 SLICE_ENTRIES = 500_000
-# The filter is broadcast, so it may not grow past this many bytes.
-FILTER_BYTES = 96 << 20
+SLICE_TOKENS = 4_000_000
 BIGRAM_WEIGHT = 0.1
 # Hash of the end of a text; no word holds a line break.
 END = xxhash.xxh64_intdigest(b"\n")
@@ -65,28 +67,26 @@ def _bits(keys: np.ndarray, level: np.ndarray | int, size: int) -> Iterator[np.n
         yield (low + np.uint64(probe) * high) % np.uint64(size)
 
 
-@dataclass
-class CountFilter:
-    """A Bloom filter over (n-gram, level) entries, in slices by n-gram."""
+def levels_of(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The level of each n-gram of a slice with the bytes ``bits``: how many
+    successive levels are present."""
+    found = np.zeros(len(keys), np.uint8)
+    alive = np.arange(len(keys))
+    for level in range(1, len(STEPS)):
+        present = np.ones(len(alive), bool)
+        for bit in _bits(keys[alive], level, len(bits) * 8):
+            byte = bits[(bit >> np.uint64(3)).astype(np.int64)]
+            present &= ((byte >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+        alive = alive[present]
+        if not len(alive):
+            break
+        found[alive] = level
+    return found
 
-    bits: np.ndarray  # one row of bytes for each slice
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each n-gram: how many successive levels are present."""
-        found = np.zeros(len(keys), np.int64)
-        alive = np.arange(len(keys))
-        rows = (mix(keys) % np.uint64(len(self.bits))).astype(np.int64)
-        size = self.bits.shape[1] * 8
-        for level in range(1, len(STEPS)):
-            present = np.ones(len(alive), bool)
-            for bit in _bits(keys[alive], level, size):
-                byte = self.bits[rows[alive], (bit >> np.uint64(3)).astype(np.int64)]
-                present &= ((byte >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-            alive = alive[present]
-            if not len(alive):
-                break
-            found[alive] = level
-        return found
+def slices_of(keys: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of the filter that each n-gram belongs to."""
+    return (mix(keys) % np.uint64(slices)).astype(np.int64)
 
 
 def _counted(docs: DataFrame, text_col: str, keys_of) -> DataFrame:
@@ -113,20 +113,21 @@ def _counted(docs: DataFrame, text_col: str, keys_of) -> DataFrame:
     return source.mapInArrow(run, "key bigint, c bigint").groupBy("key").agg(F.sum("c").alias("c"))
 
 
-def build_filter(counts: DataFrame) -> CountFilter:
+def filter_shape(entries: int, tokens: int) -> tuple[int, int]:
+    """(slices, bytes of each) of a filter with so many entries that is asked
+    for texts of so many tokens. The bits for each entry never get fewer."""
+    slices = max(entries // SLICE_ENTRIES, tokens // SLICE_TOKENS) + 1
+    # The spare bytes hold a frequent n-gram's many levels in a small slice.
+    return slices, -(-BITS_PER_ENTRY * entries // slices // 8) + 128
+
+
+def build_filter(counts: DataFrame, slices: int, size: int) -> DataFrame:
     """Store the counts (key, c) of n-grams as levels in a Bloom filter.
 
-    An n-gram of level 3 has the entries 1, 2 and 3. The filter is built in
-    slices, each by one task that knows all entries of its n-grams, and grows
-    with their number. If it would pass ``FILTER_BYTES``, it keeps its size and
-    holds more entries for each bit: nothing is left out, but wrong hits get
-    more frequent.
+    An n-gram of level 3 has the entries 1, 2 and 3. Returns a row (slice,
+    bits) of ``size`` bytes for each slice that holds n-grams, built by one
+    task that knows all their entries.
     """
-    steps = F.array(*[F.lit(int(s)) for s in STEPS[:60]])
-    leveled = counts.withColumn("level", F.size(F.filter(steps, lambda s: s <= F.col("c"))))
-    entries = leveled.agg(F.sum("level")).first()[0] or 1
-    slices = int(entries // SLICE_ENTRIES + 1)
-    size = min(-(-BITS_PER_ENTRY * entries // slices // 8), FILTER_BYTES // slices) + 8
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(size, np.uint8)
@@ -138,15 +139,90 @@ def build_filter(counts: DataFrame) -> CountFilter:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = mix(batch.column(0).to_numpy().view(np.uint64)) % np.uint64(slices)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows.astype(np.int64))], names=["key", "level", "slice"])
+            rows = slices_of(batch.column(0).to_numpy().view(np.uint64), slices)
+            levels = np.searchsorted(STEPS, batch.column(1).to_numpy(), side="right").astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(levels), pa.array(rows)], names=["key", "level", "slice"])
 
-    placed = leveled.select("key", "level").mapInArrow(place, "key bigint, level int, slice bigint")
-    made = placed.groupBy("slice").applyInPandas(fill, "slice bigint, bits binary")
-    table = np.zeros((slices, size), np.uint8)
-    for row in made.toLocalIterator():
-        table[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(table)
+    placed = counts.select("key", "c").mapInArrow(place, "key bigint, level int, slice bigint")
+    return placed.groupBy("slice").applyInPandas(fill, "slice bigint, bits binary")
+
+
+def bundle_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Put texts together in bundles of about 16 MB, so that what many of them
+    hold is asked for once. A bundle has the ids of its texts, their ends in
+    its tokens, its distinct words and the place of each token among these."""
+    source = docs.select(id_col, F.col(text_col).cast("binary"))
+    ids_field = T.StructField("ids", T.ArrayType(source.schema[0].dataType))
+    others = T.StructType.fromDDL("bundle bigint, tokens bigint, ends binary, words binary, places binary")
+    schema = T.StructType([ids_field, *others])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            names = pa.concat_arrays(ids)
+            words, places = np.unique(np.concatenate(found), return_inverse=True)
+            ends = np.cumsum([len(f) for f in found])
+            values = [pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names), [first + number], [len(places)]]
+            values += [[a.tobytes()] for a in (ends, words, places.astype(np.int32))]
+            return pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array(v) for v in values], names=schema.names)
+
+        first, number = TaskContext.get().partitionId() << 32, 0
+        ids, found, size = [], [], 0
+        for batch in batches:
+            start = 0
+            for at, text in enumerate(batch.column(1)):
+                text = text.as_py() or b""
+                found.append(word_hashes(text))
+                size += len(text)
+                if size >= SLICE_BYTES:
+                    ids.append(batch.column(0).slice(start, at + 1 - start))
+                    yield flush()
+                    ids, found, size, start, number = [], [], 0, at + 1, number + 1
+            if start < len(batch):
+                ids.append(batch.column(0).slice(start))
+        if found:
+            yield flush()
+
+    return source.mapInArrow(run, schema)
+
+
+def ngrams_of(words: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A bundle's distinct words, the place of each token among them, its
+    distinct pairs, and the place of each two neighbours among those."""
+    own, at = np.frombuffer(words, np.uint64), np.frombuffer(places, np.int32)
+    flat = own[at]
+    pairs, pair_at = np.unique(pairs_of(flat[:-1], flat[1:]), return_inverse=True)
+    return own, at, pairs, pair_at
+
+
+def look_up_levels(bundles: DataFrame, kept: DataFrame, slices: int) -> DataFrame:
+    """The levels of every bundle's distinct n-grams as rows (bundle, slice,
+    levels), in the order of the n-grams within each slice. The n-grams go to
+    the slice that knows them, so no task needs the whole filter."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own, _, pairs, _ = ngrams_of(row["words"], row["places"])
+                keys = np.concatenate([own, pairs])
+                rows = slices_of(keys, slices)
+                order = np.argsort(rows, kind="stable")
+                numbers, starts = np.unique(rows[order], return_index=True)
+                parts = [part.tobytes() for part in np.split(keys[order], starts[1:])]
+                columns = [pa.array(numbers), pa.array([row["bundle"]] * len(numbers), pa.int64()), pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["slice", "bundle", "keys"])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        parts = asked.column("keys").to_pylist()
+        keys = np.frombuffer(b"".join(parts), np.uint64)
+        levels = np.zeros(len(keys), np.uint8)
+        if len(held):
+            levels = levels_of(keys, np.frombuffer(held.column("bits")[0].as_py(), np.uint8))
+        ends = np.cumsum([len(p) // 8 for p in parts], dtype=np.int64)
+        found = [part.tobytes() for part in np.split(levels, ends[:-1])] if parts else []
+        return pa.table([asked.column("bundle"), asked.column("slice"), pa.array(found, pa.binary())], names=["bundle", "slice", "levels"])
+
+    asked = bundles.select("bundle", "words", "places").mapInArrow(ask, "slice bigint, bundle bigint, keys binary")
+    return asked.groupBy("slice").cogroup(kept.groupBy("slice")).applyInArrow(answer, "bundle bigint, slice bigint, levels binary")
 
 
 def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,8 +234,10 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
     one added to each count) and ``score``, the model's log10 probability.
 
     The model mixes word pairs with single words. Their counts are rounded to
-    levels and kept in a Bloom filter that tasks probe level by level. All
-    single words are in it, and all pairs that occur more than once. The base needs exact counts: tasks
+    levels and kept in a Bloom filter that is probed level by level. All
+    single words are in it, and all pairs that occur more than once. It grows
+    with them and stays spread over the tasks: texts send their n-grams to the
+    slices and get the levels back. The base needs exact counts: tasks
     hold those of the million most frequent words, and the others are joined
     in Spark, so no table of the whole vocabulary is sent around.
 
@@ -193,38 +271,44 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
         return pairs_of(found[:-1], found[1:])
 
     pairs = _counted(training, text_col, pairs_in).filter("c > 1")
-    model = spark.sparkContext.broadcast(build_filter(stage(words.unionByName(pairs), "ngram-counts")))
+    ngrams = stage(words.unionByName(pairs), "ngram-counts")
+    steps = ngrams.groupBy("c").count().toArrow()
+    levels = np.searchsorted(STEPS, steps.column("c").to_numpy(), side="right")
+    bundles = stage(bundle_texts(docs, id_col, text_col), "text-bundles")
+    slices, size = filter_shape(int(levels @ steps.column("count").to_numpy()), bundles.agg(F.sum("tokens")).first()[0] or 0)
+    answers = look_up_levels(bundles, build_filter(ngrams, slices, size), slices)
     mass = sum(r["count"] * VALUES[np.searchsorted(STEPS, r["c"], side="right")] for r in sizes)
 
-    def make():
-        def compute(texts: list[bytes]) -> list:
-            found = [word_hashes(t) for t in texts]
-            ends = np.cumsum([len(f) for f in found])
-            flat = np.concatenate(found)
-            distinct, where = np.unique(flat, return_inverse=True)
-            exact = look_up(distinct)
-            level = model.value.levels(distinct)
-            single = (VALUES[level] + 1) / (mass + types + 1)
-            pair, at = np.unique(pairs_of(flat[:-1], flat[1:]), return_inverse=True)
-            seen = VALUES[model.value.levels(pair)][at] if len(pair) else np.zeros(0)
-            first = np.concatenate([[0.0], seen / np.maximum(STEPS[level[where[:-1]]] - 1, 1)])
-            first[ends[:-1]] = 0  # no pair reaches across two texts
-            chance = np.log10(BIGRAM_WEIGHT * np.minimum(first, 1) + (1 - BIGRAM_WEIGHT) * single[where])
-            logs = np.log10(exact + 1.0)[where]
-            starts = np.concatenate([[0], ends[:-1]])
-            tail = exact[where] == 0
-            return [
-                [len(f) for f in found],
-                np.add.reduceat((~tail).astype(np.int64), starts),
-                np.add.reduceat(logs, starts),
-                np.add.reduceat(chance, starts),
-                [flat[a:b][tail[a:b]].view(np.int64) for a, b in zip(starts, ends, strict=True)],
-            ]
-
-        return compute
-
-    schema = "n_tokens bigint, _known bigint, _logs double, score double, _tail array<bigint>"
-    scored = stage(map_text(docs, text_col, make, schema, [id_col]), "scored-texts")
+    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        row = bundle.select(["ends", "words", "places"]).to_pylist()[0]
+        own, where, pairs, pair_at = ngrams_of(row["words"], row["places"])
+        order = np.argsort(slices_of(np.concatenate([own, pairs]), slices), kind="stable")
+        found = np.zeros(len(order), np.uint8)
+        found[order] = np.frombuffer(b"".join(answers.sort_by("slice").column("levels").to_pylist()), np.uint8)
+        level, pair_level = found[: len(own)], found[len(own) :]
+        ends = np.frombuffer(row["ends"], np.int64)
+        starts = np.concatenate([[0], ends[:-1]])
+        exact = look_up(own)
+        single = (VALUES[level] + 1) / (mass + types + 1)
+        first = np.concatenate([[0.0], VALUES[pair_level][pair_at] / np.maximum(STEPS[level[where[:-1]].astype(np.int64) - 1], 1)])
+        first[ends[:-1]] = 0  # no pair reaches across two texts
+        chance = np.log10(BIGRAM_WEIGHT * np.minimum(first, 1) + (1 - BIGRAM_WEIGHT) * single[where])
+        tail = exact[where] == 0
+        tail_ends = np.concatenate([[0], np.cumsum(tail)])[np.concatenate([[0], ends])]
+        columns = [
+            bundle.column("ids").combine_chunks().flatten(),
+            pa.array(ends - starts),
+            pa.array(np.add.reduceat((~tail).astype(np.int64), starts)),
+            pa.array(np.add.reduceat(np.log10(exact + 1.0)[where], starts)),
+            pa.array(np.add.reduceat(chance, starts)),
+            pa.ListArray.from_arrays(pa.array(tail_ends, pa.int32()), pa.array(own[where[tail]].view(np.int64))),
+        ]
+        return pa.table(columns, names=schema.names)
+
+    added = T.StructType.fromDDL("n_tokens bigint, _known bigint, _logs double, score double, _tail array<bigint>")
+    schema = T.StructType([docs.select(id_col).schema[0], *added])
+    told = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(score, schema)
+    scored = stage(told, "scored-texts")
     rare = words.filter(F.col("c") < floor)
     tail = (
         scored.select(id_col, F.explode("_tail").alias("key"))

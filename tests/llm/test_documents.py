@@ -192,6 +192,18 @@ def test_language_model_knows_pairs_of_rare_words(spark, monkeypatch):
     assert scores[0] == scores[1] and scores[0][1].expected > scores[0][4].expected
 
 
+def test_language_model_filter_grows_and_stays_in_slices(spark, monkeypatch):
+    for entries in (10, 10**7, 10**11):
+        slices, size = language_model.filter_shape(entries, 0)
+        assert slices * size * 8 >= language_model.BITS_PER_ENTRY * entries and size < 2_000_000
+    monkeypatch.setattr(language_model, "SLICE_ENTRIES", 3)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 5)
+    docs = spark.createDataFrame([(str(i), "x y") for i in range(4)] + [("z", None)], "name string, text string")
+    got = {r["name"]: r["score"] for r in score_texts(docs, F.col("name") != "z", "name").collect()}
+    single = 0.9 * 5 / 16  # three tokens, each four times
+    assert got == {**{str(i): pytest.approx(np.log10(single) + 2 * np.log10(0.1 + single)) for i in range(4)}, "z": pytest.approx(np.log10(single))}
+
+
 def test_secrets(spark, no_docs):
     # Made-up credentials and lookalikes.
     rows = [(f"{i:x}9f8e7d6c5b4a39281706f5e4d3c2b1a{i:04x}", 'token = "' if i % 2 else "commit ", '" x', i % 2) for i in range(200)]
