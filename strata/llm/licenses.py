@@ -59,33 +59,35 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(least + np.arange(len(least)))
 
 
-def align(notice: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
+def align(notice: np.ndarray, words: np.ndarray, shift: int, band: int, low: int, high: int) -> tuple[int, int, int]:
     """(matched words, first, end) of the best alignment near ``shift``.
 
     Word ``i`` of the notice may match words ``i + shift - band`` to
-    ``i + shift + band`` of the text, in order, with gaps on either side.
+    ``i + shift + band`` of the text, in order, with gaps on either side. Only
+    words from ``low`` to before ``high`` count. Of equally good alignments the
+    one that ends first is taken, and of those the shortest.
     """
     nothing = (0, 0, 0)
     last = {}
     for i, word in enumerate(notice):
         row, left = {}, nothing
-        for j in range(max(0, i + shift - band), min(len(words), i + shift + band + 1)):
-            best = max(left, last.get(j, nothing), key=lambda m: m[0])
+        for j in range(max(low, i + shift - band), min(high, i + shift + band + 1)):
+            best = max(left, last.get(j, nothing), key=lambda m: m[:2])
             if words[j] == word:
                 matched, first, _ = last.get(j - 1, nothing)
-                if matched + 1 > best[0]:
-                    best = (matched + 1, first if matched else j, j + 1)
+                best = max(best, (matched + 1, first if matched else j, j + 1), key=lambda m: m[:2])
             row[j] = left = best
         last = row
-    return max(last.values(), default=nothing, key=lambda m: m[0])
+    return max(last.values(), default=nothing, key=lambda m: (m[0], -m[2]))
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``notices``: what license notices each text holds, and where.
 
-    Word runs of the notices are winnowed into an index. A text whose own
-    winnowed runs meet it is aligned with the notice around that place, so
-    notices with changed, missing or added words are found too. Each find has
+    Word runs of the notices are winnowed into an index. Wherever a run of the
+    text is in it, the text is aligned with the notice around that place, so
+    notices with changed, missing or added words are found too, and repeated
+    ones each time. Each find has
     the license, its first and end word in the text, the matched words and
     their share of the notice, at least 0.8. Longer finds come first, and one
     that lies within another is left out.
@@ -113,13 +115,19 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, text_co
                 return []
             found = set()
             tried = set()
-            for at in winnow(hashes, WINNOW).tolist():
-                for name, own in index.get(int(hashes[at]), ()):
-                    if (name, (at - own) // BAND) in tried:
-                        continue
-                    tried.add((name, (at - own) // BAND))
-                    matched, first, end = align(known[name], ids, at - own, BAND)
-                    if matched >= COVERAGE * len(known[name]):
+            places = defaultdict(list)
+            for at in np.flatnonzero(np.isin(hashes, entries)).tolist():
+                for name, own in index[int(hashes[at])]:
+                    while not any(first <= at < end for first, end in places[name]):
+                        low = max((end for _, end in places[name] if end <= at), default=0)
+                        high = min((first for first, _ in places[name] if first > at), default=len(ids))
+                        if (name, at - own, low, high) in tried:
+                            break
+                        tried.add((name, at - own, low, high))
+                        matched, first, end = align(known[name], ids, at - own, BAND, low, high)
+                        if matched < COVERAGE * len(known[name]):
+                            break
+                        places[name].append((first, end))
                         found.add((matched, first, end, name))
             chosen: list[tuple] = []
             for find in sorted(found, key=lambda f: (-f[0], f[1:])):

@@ -152,6 +152,15 @@ def test_license_notices(spark, no_docs):
     assert find_notices(no_docs).isEmpty()
 
 
+def test_license_notices_are_found_each_time_and_in_any_context(spark):
+    line = "Released under the MIT License. "
+    around = [f"{a} {b} license {line} {b} the {a} version" for a in ("software", "this", "under", "license") for b in ("is", "to", "the", "and", "of", "in")]
+    texts = [line * 40, "Released under the MIT. " + line, *around]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: sorted(n["first_word"] for n in r["notices"] if n["license"] == "MIT") for r in find_notices(docs).collect()}
+    assert got == {0: list(range(0, 200, 5)), 1: [0, 4], **{i: [3] for i in range(2, len(texts))}}
+
+
 def test_toxicity_features():
     weight = word_weights({"awful": 2.0, "terri-": 3.0})
     assert [weight(w) for w in ("awful", "terrible", "terri", "nice")] == [2.0, 3.0, 0.0, 0.0]
