@@ -11,9 +11,21 @@ from pyspark.sql import functions as F
 
 from strata.llm.tables import stage, without
 
-# Runs of characters that keys and tokens are made of. The match can't start
-# within a run, and it never gives characters back.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{20,}+"
+NAMES = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|auth)"
+# The whole value after a credential's name, at any length: up to the closing
+# quote, or to the next space without the punctuation before it. The shorter
+# looks behind come first, as they rule out most places.
+NAMED = (
+    r"(?<=[:=\s\"'`])(?<=[:=]\s{0,4}[\"'`]?)(?<=" + NAMES + r"[\"']?\s{0,4}[:=]{1,2}\s{0,4}[\"'`]?)"
+    r"(?:(?<=\")[^\"\r\n]++|(?<=')[^'\r\n]++|(?<=`)[^`\r\n]++|(?<![\"'`])[^\s\"'`:=][^\s\"'`]*(?<![,;.)\]}]))"
+)
+# Runs of characters that keys and tokens are made of, without a name before
+# "=". The match can't start within a run, and it never gives characters back.
+RUN = (
+    r"(?:(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/_.-]{18}[A-Za-z0-9+/_=.-]{2})|(?<=[A-Za-z0-9_]=)(?=[A-Za-z0-9+/_.-]{12}))"
+    r"[A-Za-z0-9+/_.-]++(?!(?<=" + NAMES + r")[\"']?\s{0,4}[:=])(?:={1,2}(?![A-Za-z0-9+/_=.-]))?+"
+)
+CANDIDATE = NAMED + "|" + RUN
 CONTEXT = 48
 TRAINING_ROWS = 20_000
 TREES = 30
@@ -27,7 +39,7 @@ DICTIONARY = (
     "src static string system table target temp test text time token type update user util value version web "
     "and for from that the this with ing tion ment able ness lich keit heit ung eaux elle ción mente"
 )
-SECRET_WORDS = r"(?i)(pass(word|wd)?|secret|token|api.?key|private.?key|credential|auth)[\"']?\s*[:=]"
+SECRET_WORDS = NAMES + r"[\"']?\s*[:=]{1,2}"
 OTHER_WORDS = r"(?i)(commit|sha1|sha256|md5|checksum|digest|revision|uuid|id|etag)[\"']?\s*[:=]?\s*[\"']?$"
 FEATURES = (
     "length", "changes", "digits", "capitals", "distinct", "hex", "words", "path", "quoted", "named", "other", "repeated",

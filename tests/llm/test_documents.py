@@ -213,6 +213,23 @@ def test_language_model_filter_grows_and_stays_in_slices(spark, monkeypatch):
     assert got == {**{str(i): pytest.approx(np.log10(single) + 2 * np.log10(0.1 + single)) for i in range(4)}, "z": pytest.approx(np.log10(single))}
 
 
+def test_secret_candidates_are_whole_values_of_any_length(spark):
+    # Made-up credentials.
+    texts = {
+        'password = "Tr0ub4dor&3"': ["Tr0ub4dor&3"],
+        "API_KEY=0a9f8e7d6c5b4a392817 end": ["0a9f8e7d6c5b4a392817"],
+        "{'token': 'a b!@#$', \"pwd\": \"it's\"}": ["a b!@#$", "it's"],
+        "the_production_server_password: x1!y, and": ["x1!y"],
+        "QUJDREVGR0hJSktMTU5PUA== is long": ["QUJDREVGR0hJSktMTU5PUA=="],
+        'password = "" or the author: me': [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {i: [] for i in range(len(texts))}
+    for r in find_candidates(docs).orderBy("doc_id", "number").collect():
+        got[r["doc_id"]].append(r["candidate"])
+    assert list(got.values()) == list(texts.values())
+
+
 def test_secrets(spark, no_docs):
     # Made-up credentials and lookalikes.
     rows = [(f"{i:x}9f8e7d6c5b4a39281706f5e4d3c2b1a{i:04x}", 'token = "' if i % 2 else "commit ", '" x', i % 2) for i in range(200)]
