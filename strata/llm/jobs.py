@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from strata.llm.chat import format_conversations, loss_text, read_turns
 from strata.llm.decontamination import find_contamination
 from strata.llm.exact_dedup import exact_duplicates
+from strata.llm.fill_in_middle import rearrange_texts, restore_texts
 from strata.llm.language_model import score_texts
 from strata.llm.licenses import find_notices
 from strata.llm.packing import pack_pieces, token_pieces
+from strata.llm.ranking import rank_documents
+from strata.llm.repeated_passages import remove_repeated_passages
 from strata.llm.secrets import find_secrets
 from strata.llm.sharding import assign_shards
 from strata.llm.simhash import near_duplicates
@@ -123,3 +126,29 @@ def secret_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     found = find_secrets(documents, findings, keep=["doc_id"])
     digest = F.sha2("candidate", 256).alias("candidate_sha256")
     return found.select("doc_id", "number", digest, F.length("candidate").alias("length"), "score", "is_secret")
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(scan_table(spark, source_dir, "documents"), scan_table(spark, source_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of each document without passages that occur elsewhere."""
+    found = remove_repeated_passages(scan_table(spark, source_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and back."""
+    docs = scan_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = restore_texts(rearrange_texts(docs).drop("text"))
+    return found.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("arranged", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
