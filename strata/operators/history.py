@@ -520,3 +520,56 @@ def audit_snapshots(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
         F.inline(F.array(*[F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("rows")) for c in checks]))
     )
     return stacked
+
+
+def audit_history(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Count the damaged versions of a stored history, per check.
+
+    * ``null_keys`` (only when NULL keys are ignored): versions with a NULL key;
+    * ``null_current_versions``: versions that are marked neither current nor
+      closed, which a merge could not place;
+    * ``overlapping_versions``: versions that share a day with another version
+      of their key;
+    * ``extra_current_versions``: current versions beyond one for each key.
+
+    Each check has a row, with 0 if it finds nothing; one version can count in
+    several. The last two leave out ignored NULL keys. A version overlaps an
+    earlier one if the latest end so far reaches its start, so one pass in
+    order of start finds all overlaps without comparing pairs.
+    """
+    keys = list(spec.keys)
+    ignored = F.lit(False) if spec.null_keys_match else ~_all_present(keys)
+    order = Window.partitionBy(*keys).orderBy("valid_from", "valid_to")
+    # Only versions that cover a day can share one.
+    dated = F.col("valid_from") <= F.col("valid_to")
+    rows = history.select(
+        *keys,
+        ignored.alias("_ignored"),
+        "current_version",
+        F.when(dated, F.col("valid_from")).alias("valid_from"),
+        F.when(dated, F.col("valid_to")).alias("valid_to"),
+    )
+    reached = F.max("valid_to").over(order.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("valid_from")
+    reaches = F.lead("valid_from").over(order) <= F.col("valid_to")
+    shared = F.coalesce(reached, F.lit(False)) | F.coalesce(reaches, F.lit(False))
+    by_key = (
+        rows.withColumn("_shared", shared)
+        .groupBy(*keys, "_ignored")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("current_version").isNull()).alias("unmarked"),
+            F.count_if("_shared").alias("shared"),
+            F.greatest(F.count_if("current_version") - 1, F.lit(0)).alias("extra"),
+        )
+    )
+    counts = {
+        "null_keys": F.when(F.col("_ignored"), F.col("n")),
+        "null_current_versions": F.col("unmarked"),
+        "overlapping_versions": F.when(~F.col("_ignored"), F.col("shared")),
+        "extra_current_versions": F.when(~F.col("_ignored"), F.col("extra")),
+    }
+    if spec.null_keys_match:
+        counts.pop("null_keys")
+    totals = by_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(k) for k, c in counts.items()])
+    checks = [F.struct(F.lit(k).alias("check"), F.col(k).alias("rows")) for k in counts]
+    return totals.select(F.inline(F.array(*checks)))

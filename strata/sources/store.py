@@ -2,34 +2,56 @@
 
 Overwriting a Parquet path from a plan that reads the same path fails and can
 leave the path without data, and plain Parquet has no ``MERGE``. So a stored
-table is a folder of numbered versions::
+table is a folder of numbered versions and a log of commits::
 
-    <root>/v=000001/...      one complete table per version
+    <root>/v=000001/...            what one writer wrote
     <root>/v=000002/...
+    <root>/commits/000001.json     the version that counts from this commit on
 
-A version is written under a new number and counts only once its
-``_SUCCESS`` marker exists, so a failed or interrupted write never damages the
-previous version, and readers always see the highest complete one. Nothing is
-deleted or overwritten; old versions stay for audit and recovery. A version
-may carry side tables (for instance the run dates of a history) in
-sub-folders written before the main table, whose marker commits them all.
+A version counts only once its commit exists. A commit is created in one step
+that fails if another writer took its number, so a failed or interrupted write
+never damages the table, and of two writers one always learns that the table
+has changed. Nothing is overwritten; old versions stay for audit and recovery.
+A version may carry side tables (for instance an audit) in sub-folders.
+
+A table may also be written in segments. The commit then lists the folders of
+each segment, and a new version carries the folders that it doesn't change
+forward from earlier ones instead of writing their rows again.
 
 The store root comes from the session. ``spark.strata.tables.dir`` names the
 folder that holds the tables across sessions; where it is unset, tables live
 under ``<spark.checkpoint.dir>/strata``, the shared folder of the cluster.
+Several writers need a file system whose rename never replaces a file, such as
+HDFS; local folders are handled too.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 
 VERSION_DIR = re.compile(r"^v=(\d+)$")
 MAIN = "table"
-SCHEMA = "schema"
+COMMITS = "commits"
+HISTORY = "history"
+SEGMENT = "_segment"
+
+# Folders of a segment from which on the next write joins them.
+MANY_FOLDERS = 12
+
+Folders = dict[str, list[str]]  # of each segment
+
+
+class Conflict(Exception):
+    """Another writer changed the table since it was read."""
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -74,39 +96,96 @@ def table_root(spark: SparkSession, name: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
+    """One written version. ``commit`` is its place in the log, ``segments``
+    holds the folders and schema of each segmented table, and ``notes`` what
+    the writer wants to find again."""
+
     number: int
     path: str
+    commit: int = 0
+    segments: dict[str, dict] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     def part(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def folders(self, name: str) -> Folders:
+        return self.segments[name]["folders"] if name in self.segments else {}
+
+
+def _put_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with its whole content, or return False if it exists."""
+    target, fs = _jvm_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(text.encode())
+    out.close()
+    if fs.getUri().getScheme() != "file":
+        if fs.rename(draft, target):
+            return True
+        fs.delete(draft, False)
+        return False
+    # A local rename replaces files, a new link doesn't.
+    link, source = (jvm.java.nio.file.Paths.get(p.toUri().getPath(), spark.sparkContext._gateway.new_array(jvm.String, 0)) for p in (target, draft))
+    try:
+        jvm.java.nio.file.Files.createLink(link, source)
+    except Py4JJavaError as e:
+        if "FileAlreadyExists" not in e.java_exception.getClass().getName():
+            raise
+        return False
+    finally:
+        fs.delete(draft, False)
+    return True
+
 
 def versions(spark: SparkSession, root: str) -> list[int]:
-    """All version numbers under ``root``, complete or not."""
-    out = []
-    for name in list_dirs(spark, root):
-        m = VERSION_DIR.match(name)
-        if m:
-            out.append(int(m.group(1)))
-    return sorted(out)
+    """All version numbers under ``root``, committed or not."""
+    return sorted(int(m.group(1)) for m in map(VERSION_DIR.match, list_dirs(spark, root)) if m)
 
 
 def latest(spark: SparkSession, root: str) -> Version | None:
-    """The highest complete version, or None for a table never written."""
-    for n in reversed(versions(spark, root)):
-        path = f"{root}/v={n:06d}"
-        if exists(spark, f"{path}/{MAIN}/_SUCCESS"):
-            return Version(n, path)
-    return None
+    """The version of the last commit, or None for a table never written."""
+    jpath, fs = _jvm_fs(spark, f"{root}/{COMMITS}")
+    if not fs.exists(jpath):
+        return None
+    files = {f.getPath().getName(): f.getPath() for f in fs.listStatus(jpath)}
+    commits = sorted(n for n in files if re.fullmatch(r"\d+\.json", n))
+    if not commits:
+        return None
+    stream = fs.open(files[commits[-1]])
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    told = json.loads(text)
+    path = f"{root}/v={told['number']:06d}"
+    return Version(told["number"], path, int(commits[-1][:-5]), told["segments"], told["notes"])
 
 
 def next_version(spark: SparkSession, root: str) -> Version:
-    """A fresh version folder, numbered above every earlier attempt."""
+    """Claim a fresh version folder, numbered above every earlier attempt."""
     taken = versions(spark, root)
-    n = (taken[-1] + 1) if taken else 1
+    n = taken[-1] + 1 if taken else 1
+    while not _put_new(spark, f"{root}/v={n:06d}/_claimed", ""):
+        n += 1
     return Version(n, f"{root}/v={n:06d}")
 
 
+def commit(spark: SparkSession, root: str, version: Version, base: Version | None, replace: bool = False) -> Version:
+    """Let ``version`` count as the successor of ``base``.
+
+    Raises :class:`Conflict` if ``base`` already has one. With ``replace`` the
+    version doesn't build on earlier ones and follows whatever is there.
+    """
+    text = json.dumps({"number": version.number, "segments": version.segments, "notes": version.notes})
+    while True:
+        place = (base.commit if base else 0) + 1
+        if _put_new(spark, f"{root}/{COMMITS}/{place:06d}.json", text):
+            return Version(version.number, version.path, place, version.segments, version.notes)
+        if not replace:
+            raise Conflict(f"{root} has changed since commit {place - 1}")
+        base = latest(spark, root)
+
+
 def write_version(
     spark: SparkSession,
     root: str,
@@ -119,8 +198,7 @@ def write_version(
 
     With ``parallel`` above 1, up to that many side tables are written at
     once from driver threads, each as its own Spark job, so small tables do
-    not wait on each other. The main table, whose marker commits the
-    version, is written only after every side table has succeeded.
+    not wait on each other. The version is committed after all have succeeded.
     """
     version = next_version(spark, root)
 
@@ -140,7 +218,7 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version.part(MAIN))
-    return version
+    return commit(spark, root, version, latest(spark, root), replace=True)
 
 
 def read_version(spark: SparkSession, version: Version, part: str = MAIN, schema=None) -> DataFrame:
@@ -157,17 +235,43 @@ def read_latest(spark: SparkSession, root: str, part: str = MAIN, schema=None) -
     return read_version(spark, version, part, schema)
 
 
-def write_history_version(spark: SparkSession, root: str, history: DataFrame, sides: dict[str, DataFrame]) -> Version:
-    """Write a history partitioned by ``current_version``.
+def write_segments(version: Version, name: str, rows: DataFrame, segment: Column, carried: Folders | None = None) -> Version:
+    """Write the rows of a segmented table that ``version`` adds.
 
-    A partitioned table without rows has no files to read a schema from, so
-    each version also stores an empty table with the history's columns.
+    ``segment`` names each row's segment. ``carried`` holds the folders of
+    earlier versions that stay as they are; new rows of a carried segment get a
+    folder of their own. A segment with many folders is joined into one.
     """
-    shape = spark.createDataFrame([], history.schema)
-    return write_version(spark, root, history, sides={**sides, SCHEMA: shape}, partition_by=["current_version"])
+    spark = rows.sparkSession
+    kept = dict(carried or {})
+    many = [s for s, folders in kept.items() if len(folders) >= MANY_FOLDERS]
+    if many:
+        small = [f for s in many for f in kept.pop(s)]
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*small))
+    # Rows of a segment are brought together in few files; Spark splits large ones.
+    placed = rows.withColumn(SEGMENT, segment).hint("rebalance", SEGMENT)
+    placed.write.mode("errorifexists").partitionBy(SEGMENT).parquet(version.part(name))
+    for folder in list_dirs(spark, version.part(name)):
+        own = folder.removeprefix(f"{SEGMENT}=")
+        kept[own] = [*kept.get(own, []), f"{version.part(name)}/{folder}"]
+    told = {"folders": kept, "schema": rows.schema.jsonValue()}
+    return Version(version.number, version.path, version.commit, {**version.segments, name: told}, version.notes)
+
+
+def segment_schema(version: Version, name: str) -> T.StructType:
+    return T.StructType.fromJson(version.segments[name]["schema"])
+
+
+def read_segments(spark: SparkSession, version: Version, name: str, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+    """A segmented table, or those of its segments that are ``wanted``. A column
+    that older folders lack is NULL there."""
+    schema = segment_schema(version, name)
+    folders = [f for s, fs in version.folders(name).items() if wanted is None or wanted(s) for f in fs]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def read_history_table(spark: SparkSession, version: Version) -> DataFrame:
-    """A stored history, with the columns and types it was written with."""
-    schema = read_version(spark, version, SCHEMA).schema
-    return read_version(spark, version, schema=schema).select(*schema.names)
+    """The whole stored history of a version."""
+    return read_segments(spark, version, HISTORY)
