@@ -105,8 +105,20 @@ def absence_costs(lines: DataFrame, by=BY, days: int = P.WORKING_DAYS, hours: in
     return agg.select(*by, "absence_cost", "absence_hours", (ratio("absence_cost", "_base") * 100).alias("absence_cost_pct_of_base"))
 
 
-def monthly_costs(lines: DataFrame, date_col: str = "pay_date", period_col: str = "period") -> DataFrame:
-    """Total line cost per calendar month of each pay year, all twelve months.
+def _month_costs(date_col: str, period_col: str) -> dict[str, Column]:
+    """What a line costs in each month of its period's year."""
+    counted = F.year(date_col) == F.col(period_col)
+    return {f"_m{m}": F.when(counted & (F.month(date_col) == m), F.col("row_cost")).otherwise(0.0) for m in range(1, 13)}
+
+
+def _month_rows(sums: DataFrame, period_col: str, by) -> DataFrame:
+    months = [F.struct(F.lit(m).alias("month"), F.col(f"_m{m}").alias("monthly_cost")) for m in range(1, 13)]
+    return sums.select(F.col(period_col).cast("int").alias("year"), *by, F.inline(F.array(*months)))
+
+
+def monthly_costs(lines: DataFrame, date_col: str = "pay_date", period_col: str = "period", by=()) -> DataFrame:
+    """Total line cost per calendar month of each pay year, all twelve months,
+    for each group of ``by``.
 
     A line counts in month m of year Y when its period is Y and it was paid
     in that month of Y; lines without a pay date or paid outside their
@@ -114,13 +126,17 @@ def monthly_costs(lines: DataFrame, date_col: str = "pay_date", period_col: str
     """
     if date_col not in lines.columns:
         raise ValueError(f"payroll has no {date_col} column")
-    counted = F.year(date_col) == F.col(period_col)
-    costs = [
-        F.struct(F.lit(m).alias("month"), _sum(F.when(counted & (F.month(date_col) == m), F.col("row_cost"))).alias("monthly_cost"))
-        for m in range(1, 13)
-    ]
-    years = lines.groupBy(F.col(period_col).cast("int").alias("year")).agg(F.array(*costs).alias("_months"))
-    return years.select("year", F.inline("_months"))
+    costs = _month_costs(date_col, period_col)
+    sums = lines.groupBy(period_col, *by).agg(*[_sum(c).alias(m) for m, c in costs.items()])
+    return _month_rows(sums, period_col, by)
+
+
+def segment_monthly_costs(lines: DataFrame, date_col: str = "pay_date", period_col: str = "period") -> DataFrame:
+    """:func:`monthly_costs` for every entity, band group and collar selection
+    with a line in the year (NULL: all lines)."""
+    dims = {P.ENTITY: F.col(P.ENTITY), "band_group": band_group(), P.COLLAR: F.col(P.COLLAR)}
+    sums = selection_sums(lines, dims, _month_costs(date_col, period_col), (period_col,))
+    return _month_rows(sums, period_col, list(dims))
 
 
 def derived_overtime(lines: DataFrame, by=BY) -> DataFrame:

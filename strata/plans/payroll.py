@@ -193,6 +193,11 @@ def segment_year_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.segment_year_comparison(lines(spark, source_dir), BASE_PERIOD, COMPARE_PERIOD)
 
 
+def segment_monthly_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost per calendar month for every entity, band group and collar selection."""
+    return R.segment_monthly_costs(lines(spark, source_dir))
+
+
 def supplied_costs(payroll: DataFrame) -> DataFrame:
     """Cost per segment from the line totals that payroll supplies, beside the
     sum of the eight costs; lines without a supplied total count with that."""
@@ -400,6 +405,20 @@ def projected_premium_metrics(spark: SparkSession, source_dir: str) -> DataFrame
     return _projected_premiums(_projected(spark, source_dir))
 
 
+def projected_absence_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Absence cost and its share of base salary in each scenario's year."""
+    prepared = lines(spark, source_dir).filter(F.col("period") == BASE_PERIOD)
+    absence = R.absence_costs(prepared, by=()).withColumn("period", F.lit(BASE_PERIOD))
+    projected = J.projected_sums(baseline(prepared), plan_lines(spark, source_dir), BASE_PERIOD)
+    return J.projected_absence_costs(absence, projected, BASE_PERIOD)
+
+
+def segment_hire_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every scenario projected for each selection from its own 2024 payroll."""
+    prepared = lines(spark, source_dir).filter(F.col("period") == BASE_PERIOD)
+    return J.segment_projection(prepared, plan_lines(spark, source_dir))
+
+
 def _projected_premiums(projected: DataFrame) -> DataFrame:
     projected = projected.withColumn("_cost", C.cost_total())
     out = R.premiums_from_sums(projected, ("scenario_id",))

@@ -153,3 +153,30 @@ def test_locations_of_two_years_are_sorted(spark):
 
     lines = spark.createDataFrame([("C", 2023), ("A", 2024), ("B", 2023), ("A", 2023), (None, 2024)], "location string, period int")
     assert [tuple(r) for r in location_union(lines, (2023, 2024)).collect()] == [("A", True, True), ("B", True, False), ("C", True, False)]
+
+
+def test_monthly_costs_per_segment(lines):
+    months = R.monthly_costs(lines, by=(P.ENTITY, P.COLLAR)).filter("year = 2024 AND monthly_cost <> 0")
+    found = {(r[P.ENTITY], r[P.COLLAR], r.month): r.monthly_cost for r in months.collect()}
+    assert found == {("Ops", "BC", 1): 69000, ("Ops", "WC", 3): 33000, ("Finance", "WC", 3): 144000}
+
+
+def test_hires_that_start_before_the_year_count_in_every_month(spark, lines):
+    plans = [(i, i, "Ops", "BV", "North", 1, start) for i, start in enumerate([0, -3, None, 1, 12, 13])]
+    plan = J.plan_with_rates(spark.createDataFrame(plans, PLAN_SCHEMA), spark.createDataFrame([RATE], RATE_SCHEMA))
+    actual = spark.createDataFrame([(m, 10.0) for m in range(1, 13)], "month int, actual_cost double")
+    counts = dict.fromkeys(range(6), 0)
+    for r in J.monthly_projection(actual, plan, plan).collect():
+        assert r.new_hire_cost in (0, pytest.approx(5000))
+        counts[r.scenario_id] += r.new_hire_cost > 0
+    assert list(counts.values()) == [12, 12, 12, 12, 1, 0]
+
+
+def test_a_segments_projection_starts_from_its_own_lines(spark, lines, plan):
+    year = lines.filter("period = 2024")
+    rows = {(r[P.ENTITY], r.band_group, r[P.COLLAR]): r for r in J.segment_projection(year, plan).collect()}
+    assert rows["Ops", None, "BC"].baseline_cost == 69000 and rows["Ops", None, "BC"].total_cost == 189000
+    assert rows["Finance", None, None].hire_cost == 0 and rows["Finance", None, None].total_cost == 144000
+    for (entity, group, collar), r in rows.items():
+        chosen = P.filter_segments(year, [entity] if entity else None, group, collar)
+        assert r.baseline_cost == pytest.approx(chosen.agg(F.sum("row_cost")).collect()[0][0])
