@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.tables import ASCII_LOWER, SLICE_BYTES, stage
+from strata.sources.store import shared_root
 
 # Words whose exact counts every task holds (16 MB); the rest are joined.
 HEAD_WORDS = 1_000_000
 BITS_PER_ENTRY = 12
 PROBES = 4
-# A slice of the filter holds about so many entries at most, and is asked for
-# the n-grams of about so many tokens.
-SLICE_ENTRIES = 500_000
-SLICE_TOKENS = 4_000_000
+# Training tokens whose n-grams share a slice of the filter.
+SLICE_TOKENS = 2_000_000
+# Bytes of the filter that are sent to the workers at once.
+BROADCAST_BYTES = 64 << 20
 BIGRAM_WEIGHT = 0.1
 # Hash of the end of a text; no word holds a line break.
 END = xxhash.xxh64_intdigest(b"\n")
@@ -37,8 +38,11 @@ def _steps(most: int = 1 << 62) -> np.ndarray:
 
 
 STEPS = _steps()
-# The count that a level stands for: the middle of its range.
+# The count that a level stands for: the middle of its range. A level's least
+# and greatest counts are what a pair has at least and a word at most.
 VALUES = np.concatenate([[0.0], (STEPS[:-1] + STEPS[1:] - 1) / 2])
+LEAST = np.concatenate([[0.0], STEPS[:-1]])
+GREATEST = np.concatenate([[1.0], STEPS[1:] - 1.0])
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -84,9 +88,32 @@ def levels_of(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return found
 
 
-def slices_of(keys: np.ndarray, slices: int) -> np.ndarray:
-    """The slice of the filter that each n-gram belongs to."""
-    return (mix(keys) % np.uint64(slices)).astype(np.int64)
+def place_in(keys: np.ndarray, slices: int) -> np.ndarray:
+    """Where n-grams lie in a filter of so many slices: the slice, and 40 bits
+    that tell them apart within it."""
+    mixed = mix(keys)
+    return ((mixed >> np.uint64(40)) % np.uint64(slices)) << np.uint64(40) | mixed & np.uint64((1 << 40) - 1)
+
+
+def pack(places: np.ndarray) -> bytes:
+    """Sorted places of one slice as their differences, byte by byte. The upper
+    bytes are mostly 0, so they take no space once compressed."""
+    inside = places & np.uint64((1 << 40) - 1)
+    steps = np.diff(inside, prepend=np.uint64(0)).astype("<u8")
+    return steps.view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    steps = np.zeros((len(packed) // 5, 8), np.uint8)
+    steps[:, :5] = np.frombuffer(packed, np.uint8).reshape(5, -1).T
+    return np.cumsum(steps.reshape(-1).view("<u8"), dtype=np.uint64)
+
+
+def by_slice(places: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The slice numbers of sorted places, with the range that each has."""
+    numbers, starts = np.unique(places >> np.uint64(40), return_index=True)
+    for number, start, end in zip(numbers, starts, [*starts[1:], len(places)], strict=True):
+        yield int(number), slice(start, end)
 
 
 def _counted(docs: DataFrame, text_col: str, keys_of) -> DataFrame:
@@ -113,38 +140,68 @@ def _counted(docs: DataFrame, text_col: str, keys_of) -> DataFrame:
     return source.mapInArrow(run, "key bigint, c bigint").groupBy("key").agg(F.sum("c").alias("c"))
 
 
-def filter_shape(entries: int, tokens: int) -> tuple[int, int]:
-    """(slices, bytes of each) of a filter with so many entries that is asked
-    for texts of so many tokens. The bits for each entry never get fewer."""
-    slices = max(entries // SLICE_ENTRIES, tokens // SLICE_TOKENS) + 1
-    # The spare bytes hold a frequent n-gram's many levels in a small slice.
-    return slices, -(-BITS_PER_ENTRY * entries // slices // 8) + 128
+def _packed_counts(keys: np.ndarray, counts: np.ndarray, slices: int, least: int) -> pa.RecordBatch:
+    places = place_in(keys, slices)
+    order = np.argsort(places)
+    places, counts = places[order], counts[order].astype("<i8")
+    rows = [(number, least, pack(places[part]), counts[part].tobytes()) for number, part in by_slice(places)]
+    types = {"slice": pa.int64(), "least": pa.int32(), "places": pa.binary(), "counts": pa.binary()}
+    columns = list(zip(*rows, strict=True)) or [[]] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
 
 
-def build_filter(counts: DataFrame, slices: int, size: int) -> DataFrame:
-    """Store the counts (key, c) of n-grams as levels in a Bloom filter.
+def build_filter(words: DataFrame, training: DataFrame, text_col: str, slices: int) -> DataFrame:
+    """Count the training texts' word pairs and store them with the counted
+    ``words`` (key, c) as levels in a Bloom filter.
 
-    An n-gram of level 3 has the entries 1, 2 and 3. Returns a row (slice,
-    bits) of ``size`` bytes for each slice that holds n-grams, built by one
-    task that knows all their entries.
+    An n-gram of level 3 has the entries 1, 2 and 3. All words are kept, and
+    pairs that occur more than once. Returns a row (slice, bits) for each slice,
+    built by one task that gets the counts of all its n-grams. A slice has as
+    many bits as its entries need, however large the corpus is.
     """
+    schema = "slice bigint, least int, places binary, counts binary"
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(size, np.uint8)
-        keys, levels = group["key"].to_numpy().view(np.uint64), group["level"].to_numpy()
-        for level in range(1, int(levels.max()) + 1):
-            for bit in _bits(keys[levels >= level], level, size * 8):
-                np.bitwise_or.at(bits, (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
-        return pd.DataFrame({"slice": [group["slice"].iloc[0]], "bits": [bits.tobytes()]})
+    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed_counts(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), slices, 1)
+
+    def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            return _packed_counts(*np.unique(np.concatenate(held), return_counts=True), slices, 2)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            rows = slices_of(batch.column(0).to_numpy().view(np.uint64), slices)
-            levels = np.searchsorted(STEPS, batch.column(1).to_numpy(), side="right").astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(levels), pa.array(rows)], names=["key", "level", "slice"])
+            for text in batch.column(0):
+                found = word_hashes(text.as_py() or b"")
+                held.append(pairs_of(found[:-1], found[1:]))
+                size += len(found)
+                if size > 4_000_000:
+                    yield flush()
+                    held, size = [], 0
+        if held:
+            yield flush()
 
-    placed = counts.select("key", "c").mapInArrow(place, "key bigint, level int, slice bigint")
-    return placed.groupBy("slice").applyInPandas(fill, "slice bigint, bits binary")
+    def fill(group: pa.Table) -> pa.Table:
+        parts = group.to_pylist()
+        keys, levels = [], []
+        for least in (1, 2):
+            own = [p for p in parts if p["least"] == least]
+            if own:
+                found, at = np.unique(np.concatenate([unpack(p["places"]) for p in own]), return_inverse=True)
+                counts = np.bincount(at, np.concatenate([np.frombuffer(p["counts"], "<i8") for p in own])).astype(np.int64)
+                keys.append(found[counts >= least])
+                levels.append(np.searchsorted(STEPS, counts[counts >= least], side="right"))
+        keys, levels = np.concatenate(keys), np.concatenate(levels)
+        # The spare bytes hold a frequent n-gram's many levels in a small slice.
+        bits = np.zeros(BITS_PER_ENTRY * int(levels.sum()) // 8 + 128, np.uint8)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for bit in _bits(keys[levels >= level], level, len(bits) * 8):
+                np.bitwise_or.at(bits, (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8))
+        return pa.table({"slice": [parts[0]["slice"]], "bits": [bits.tobytes()]})
+
+    pairs = training.select(F.col(text_col).cast("binary")).mapInArrow(send_pairs, schema)
+    counts = words.select("key", "c").mapInArrow(send_words, schema).unionByName(pairs)
+    return counts.groupBy("slice").applyInArrow(fill, "slice bigint, bits binary")
 
 
 def bundle_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -196,33 +253,53 @@ def ngrams_of(words: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray, np.n
 
 def look_up_levels(bundles: DataFrame, kept: DataFrame, slices: int) -> DataFrame:
     """The levels of every bundle's distinct n-grams as rows (bundle, slice,
-    levels), in the order of the n-grams within each slice. The n-grams go to
-    the slice that knows them, so no task needs the whole filter."""
+    levels), in the order of their places.
+
+    The filter goes to the workers in groups of slices of a fixed total size.
+    The n-grams are laid out by group first, so each group's pass reads only
+    those that its slices know, and all passes together read them once.
+    """
+    spark = bundles.sparkSession
+    sizes = {r["slice"]: r["n"] for r in kept.select("slice", F.length("bits").alias("n")).collect()}
+    group_of, group, filled = [], 0, 0
+    for number in range(slices):
+        filled += sizes.get(number, 0)
+        if filled > BROADCAST_BYTES and group_of:
+            group, filled = group + 1, sizes.get(number, 0)
+        group_of.append(group)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 own, _, pairs, _ = ngrams_of(row["words"], row["places"])
-                keys = np.concatenate([own, pairs])
-                rows = slices_of(keys, slices)
-                order = np.argsort(rows, kind="stable")
-                numbers, starts = np.unique(rows[order], return_index=True)
-                parts = [part.tobytes() for part in np.split(keys[order], starts[1:])]
-                columns = [pa.array(numbers), pa.array([row["bundle"]] * len(numbers), pa.int64()), pa.array(parts, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["slice", "bundle", "keys"])
-
-    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        parts = asked.column("keys").to_pylist()
-        keys = np.frombuffer(b"".join(parts), np.uint64)
-        levels = np.zeros(len(keys), np.uint8)
-        if len(held):
-            levels = levels_of(keys, np.frombuffer(held.column("bits")[0].as_py(), np.uint8))
-        ends = np.cumsum([len(p) // 8 for p in parts], dtype=np.int64)
-        found = [part.tobytes() for part in np.split(levels, ends[:-1])] if parts else []
-        return pa.table([asked.column("bundle"), asked.column("slice"), pa.array(found, pa.binary())], names=["bundle", "slice", "levels"])
-
-    asked = bundles.select("bundle", "words", "places").mapInArrow(ask, "slice bigint, bundle bigint, keys binary")
-    return asked.groupBy("slice").cogroup(kept.groupBy("slice")).applyInArrow(answer, "bundle bigint, slice bigint, levels binary")
+                places = np.sort(place_in(np.concatenate([own, pairs]), slices))
+                rows = [(group_of[n], n, row["bundle"], pack(places[part])) for n, part in by_slice(places)]
+                types = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=["group", "slice", "bundle", "keys"])
+
+    asked = bundles.select("bundle", "words", "places").mapInArrow(ask, "group int, slice bigint, bundle bigint, keys binary")
+    asked = stage(asked, "asked-ngrams", "group")
+    schema = "bundle bigint, slice bigint, levels binary"
+    folder = f"{shared_root(spark)}/staged/levels-{uuid.uuid4().hex}"
+    for number in range(group + 1):
+        own = [s for s, g in enumerate(group_of) if g == number]
+        rows = kept.filter(F.col("slice").between(own[0], own[-1])).toArrow()
+        known = spark.sparkContext.broadcast(dict(zip(rows["slice"].to_pylist(), rows["bits"].to_pylist(), strict=True)))
+
+        def answer(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                levels = []
+                for one, keys in zip(batch["slice"].to_pylist(), batch["keys"].to_pylist(), strict=True):
+                    bits = np.frombuffer(known.value.get(one, bytes(128)), np.uint8)
+                    levels.append(levels_of(unpack(keys), bits).tobytes())
+                columns = [batch["bundle"], batch["slice"], pa.array(levels, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["bundle", "slice", "levels"])
+
+        part = asked.filter(F.col("group") == number).select("slice", "bundle", "keys")
+        part.mapInArrow(answer, schema).write.mode("append").option("compression", "zstd").parquet(folder)
+        known.unpersist()
+    return spark.read.schema(schema).parquet(folder)
 
 
 def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -236,10 +313,13 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
     The model mixes word pairs with single words. Their counts are rounded to
     levels and kept in a Bloom filter that is probed level by level. All
     single words are in it, and all pairs that occur more than once. It grows
-    with them and stays spread over the tasks: texts send their n-grams to the
-    slices and get the levels back. The base needs exact counts: tasks
-    hold those of the million most frequent words, and the others are joined
-    in Spark, so no table of the whole vocabulary is sent around.
+    with them and is broadcast a bounded part at a time. A pair counts with the
+    least count of its level and its first word with the greatest, so that the
+    chances of all next words add up to at most 1.
+
+    The base needs exact counts: tasks hold those of the million most frequent
+    words, and the others are joined in Spark, so no table of the whole
+    vocabulary is sent around.
 
     A null or empty text has one token, its end. ``id_col`` must tell the rows
     apart. Without training rows all counts are 0.
@@ -266,23 +346,16 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
         at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
         return np.where(keys[at] == found, counts[at], 0)
 
-    def pairs_in(text: bytes) -> np.ndarray:
-        found = word_hashes(text)
-        return pairs_of(found[:-1], found[1:])
-
-    pairs = _counted(training, text_col, pairs_in).filter("c > 1")
-    ngrams = stage(words.unionByName(pairs), "ngram-counts")
-    steps = ngrams.groupBy("c").count().toArrow()
-    levels = np.searchsorted(STEPS, steps.column("c").to_numpy(), side="right")
+    slices = tokens // SLICE_TOKENS + 1
+    kept = stage(build_filter(words, training, text_col, slices), "ngram-filter")
     bundles = stage(bundle_texts(docs, id_col, text_col), "text-bundles")
-    slices, size = filter_shape(int(levels @ steps.column("count").to_numpy()), bundles.agg(F.sum("tokens")).first()[0] or 0)
-    answers = look_up_levels(bundles, build_filter(ngrams, slices, size), slices)
+    answers = look_up_levels(bundles, kept, slices)
     mass = sum(r["count"] * VALUES[np.searchsorted(STEPS, r["c"], side="right")] for r in sizes)
 
     def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
         row = bundle.select(["ends", "words", "places"]).to_pylist()[0]
         own, where, pairs, pair_at = ngrams_of(row["words"], row["places"])
-        order = np.argsort(slices_of(np.concatenate([own, pairs]), slices), kind="stable")
+        order = np.argsort(place_in(np.concatenate([own, pairs]), slices))
         found = np.zeros(len(order), np.uint8)
         found[order] = np.frombuffer(b"".join(answers.sort_by("slice").column("levels").to_pylist()), np.uint8)
         level, pair_level = found[: len(own)], found[len(own) :]
@@ -290,7 +363,7 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
         starts = np.concatenate([[0], ends[:-1]])
         exact = look_up(own)
         single = (VALUES[level] + 1) / (mass + types + 1)
-        first = np.concatenate([[0.0], VALUES[pair_level][pair_at] / np.maximum(STEPS[level[where[:-1]].astype(np.int64) - 1], 1)])
+        first = np.concatenate([[0.0], LEAST[pair_level][pair_at] / GREATEST[level[where[:-1]]]])
         first[ends[:-1]] = 0  # no pair reaches across two texts
         chance = np.log10(BIGRAM_WEIGHT * np.minimum(first, 1) + (1 - BIGRAM_WEIGHT) * single[where])
         tail = exact[where] == 0

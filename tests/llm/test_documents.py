@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -201,16 +201,38 @@ def test_language_model_knows_pairs_of_rare_words(spark, monkeypatch):
     assert scores[0] == scores[1] and scores[0][1].expected > scores[0][4].expected
 
 
-def test_language_model_filter_grows_and_stays_in_slices(spark, monkeypatch):
-    for entries in (10, 10**7, 10**11):
-        slices, size = language_model.filter_shape(entries, 0)
-        assert slices * size * 8 >= language_model.BITS_PER_ENTRY * entries and size < 2_000_000
-    monkeypatch.setattr(language_model, "SLICE_ENTRIES", 3)
-    monkeypatch.setattr(language_model, "SLICE_BYTES", 5)
-    docs = spark.createDataFrame([(str(i), "x y") for i in range(4)] + [("z", None)], "name string, text string")
-    got = {r["name"]: r["score"] for r in score_texts(docs, F.col("name") != "z", "name").collect()}
-    single = 0.9 * 5 / 16  # three tokens, each four times
-    assert got == {**{str(i): pytest.approx(np.log10(single) + 2 * np.log10(0.1 + single)) for i in range(4)}, "z": pytest.approx(np.log10(single))}
+def test_language_model_scores_do_not_depend_on_broadcast_groups(spark, monkeypatch):
+    texts = [" ".join(f"w{i * j % 97}" for j in range(120)) for i in range(60)] + ["", None]
+    docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "name string, text string")
+    monkeypatch.setattr(language_model, "SLICE_TOKENS", 300)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 2000)
+    scores = []
+    for size in (64 << 20, 8000, 1):
+        monkeypatch.setattr(language_model, "BROADCAST_BYTES", size)
+        scores.append({r["name"]: pytest.approx(r["score"]) for r in score_texts(docs, F.length("name") == 2, "name").collect()})
+    assert len(scores[0]) == len(texts) and scores[0] == scores[1] == scores[2]
+
+
+def test_language_model_chances_of_next_words_add_up_to_one_at_most(spark):
+    texts = ["a b"] * 5 + ["a c"] * 6 + ["a d", "e a f", "b", "c c c"]
+    counts = Counter(w for t in texts for w in [*t.split(), "end"])
+    values = {w: language_model.VALUES[np.searchsorted(language_model.STEPS, c, side="right")] for w, c in counts.items()}
+    first = {w: (1 - language_model.BIGRAM_WEIGHT) * (v + 1) / (sum(values.values()) + len(counts) + 1) for w, v in values.items()}
+    words = [w for w in counts if w != "end"]
+    asked = [*words, *[f"{x} {y}" for x in words for y in words]]
+    docs = spark.createDataFrame([(f"t{i}", t) for i, t in enumerate(texts)] + [(t, t) for t in asked], "name string, text string")
+    found = {r["name"]: 10 ** r["score"] for r in score_texts(docs, F.col("name").startswith("t"), "name").collect()}
+    for x in words:
+        # The score of "x y" holds the chance of y after x, beside those of x and of the end after y.
+        after = [found[f"{x} {y}"] / found[y] * first[y] / first[x] for y in words]
+        assert 0.5 < sum(after) + found[x] / first[x] <= 1
+
+
+def test_packed_places_come_back():
+    keys = np.arange(1000, dtype=np.uint64) ** np.uint64(5)
+    places = np.sort(language_model.place_in(keys, 7))
+    back = [number << 40 | int(p) for number, part in language_model.by_slice(places) for p in language_model.unpack(language_model.pack(places[part]))]
+    assert back == places.tolist() and {p >> 40 for p in back} == set(range(7))
 
 
 def test_secret_candidates_are_whole_values_of_any_length(spark):
