@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ from strata.llm.chat import format_conversations, loss_text, read_turns
 from strata.llm.decontamination import find_contamination, words_of
 from strata.llm.exact_dedup import exact_duplicates
 from strata.llm.language_model import score_texts
-from strata.llm.licenses import find_notices
+from strata.llm.licenses import find_notices, notices
 from strata.llm.packing import pack_pieces, plan_sequences, token_pieces
 from strata.llm.secrets import find_candidates, find_secrets
 from strata.llm.sharding import assign_shards
@@ -148,7 +149,7 @@ def test_license_notices(spark, no_docs):
     changed = "x y Permission is hereby granted free of any charge to any person getting a copy of this software and associated documentation files the Software to deal in the Software without restriction z"
     docs = spark.createDataFrame([(1, "a. Released under the MIT License. b"), (2, changed), (3, "the license"), (4, None)], "doc_id int, text string")
     got = {r["doc_id"]: [(n["license"], n["first_word"]) for n in r["notices"]] for r in find_notices(docs).collect()}
-    assert got == {1: [("MIT", 1)], 2: [("MIT-permission", 2)], 3: [], 4: []}
+    assert got == {1: [("MIT", 1)], 2: [("MIT", 2)], 3: [], 4: []}
     assert find_notices(no_docs).isEmpty()
 
 
@@ -161,6 +162,63 @@ def test_license_notices_are_found_each_time_and_in_any_context(spark):
     assert got == {0: list(range(0, 200, 5)), 1: [0, 4], **{i: [3] for i in range(2, len(texts))}}
 
 
+LICENSED = {
+    "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+    "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+    "It is licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+    "licensed under the GNU Affero General Public License, version 3 or later": ["AGPL-3.0"],
+    "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+    "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+    "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+    "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["CC-BY-NC-SA-4.0"],
+    "subject to the terms of the Mozilla Public License 1.1 and released under the Mozilla Public License 1.1": ["MPL-1.1"],
+    "// SPDX-License-Identifier: MIT": ["MIT"],
+    "# SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+    "released under the ISC License": ["ISC"],
+    "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    "Licensed under the Apache License, Version 2.0 (the License)": ["Apache-2.0"],
+    "This is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+    "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1"],
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+    "as published by the Free Software Foundation; either version 2 of the License, or any later version.": ["GPL-2.0"],
+    "We met under the MIT dome and asked for a license to sell version 2 of the public guide.": [],
+    "The General wrote a letter under the public eye, version 3.": [],
+}
+
+
+def test_licenses_are_not_taken_for_their_relatives(spark):
+    docs = spark.createDataFrame(list(enumerate(LICENSED)), "doc_id int, text string")
+    got = {r["doc_id"]: [n["license"] for n in r["notices"]] for r in find_notices(docs).collect()}
+    assert [got[i] for i in range(len(LICENSED))] == list(LICENSED.values())
+
+
+def longest_match(notice, words):
+    """The most notice words that stand in the text in order, by a full table."""
+    row = [0] * (len(words) + 1)
+    for a in notice:
+        last, row = row, [0]
+        for j, b in enumerate(words):
+            row.append(last[j] + 1 if a == b else max(last[j + 1], row[j]))
+    return row[-1]
+
+
+def test_edited_notices_are_found_if_enough_words_match(spark):
+    draw = random.Random(5)
+    notice = [w.decode() for w in words_of(notices()["MIT"][0].encode())]
+    texts = []
+    for edits in range(60):  # made-up changes: words left out, put in or replaced
+        words = list(notice)
+        for _ in range(edits % 15):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = ["other"] * draw.randrange(2)
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(["x", *t, "y"])) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = {r["doc_id"]: [n["matched"] for n in r["notices"]] for r in find_notices(docs).collect()}
+    for i, words in enumerate(texts):
+        matched = longest_match(notice, words)
+        assert got[i] == ([matched] if matched >= 0.8 * len(notice) else [])
+
+
 def test_toxicity_features():
     weight = word_weights({"awful": 2.0, "terri-": 3.0})
     assert [weight(w) for w in ("awful", "terrible", "terri", "nice")] == [2.0, 3.0, 0.0, 0.0]
