@@ -25,7 +25,10 @@ RUN = (
     r"(?:(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/_.-]{18}[A-Za-z0-9+/_=.-]{2})|(?<=[A-Za-z0-9_]=)(?=[A-Za-z0-9+/_.-]{12}))"
     r"[A-Za-z0-9+/_.-]++(?!(?<=" + NAMES + r")[\"']?\s{0,4}[:=])(?:={1,2}(?![A-Za-z0-9+/_=.-]))?+"
 )
-CANDIDATE = NAMED + "|" + RUN
+# A whole block that holds a private key, and the password inside an address.
+BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+ADDRESS = r"(?<=:)(?<=://[^\s/:@\"']{0,64}:)[^\s/@\"']++(?=@)"
+CANDIDATE = "|".join([BLOCK, ADDRESS, NAMED, RUN])
 CONTEXT = 48
 TRAINING_ROWS = 20_000
 TREES = 30
@@ -43,6 +46,7 @@ SECRET_WORDS = NAMES + r"[\"']?\s*[:=]{1,2}"
 OTHER_WORDS = r"(?i)(commit|sha1|sha256|md5|checksum|digest|revision|uuid|id|etag)[\"']?\s*[:=]?\s*[\"']?$"
 FEATURES = (
     "length", "changes", "digits", "capitals", "distinct", "hex", "words", "path", "quoted", "named", "other", "repeated",
+    "signs", "code", "filler", "lower", "address", "block",
 )
 
 
@@ -92,6 +96,12 @@ def add_features(candidates: DataFrame) -> DataFrame:
         "named": before.rlike(SECRET_WORDS + r"\s*[\"'`]?$").cast("double"),
         "other": before.rlike(OTHER_WORDS).cast("double"),
         "repeated": text.rlike(r"(.)\1{4}").cast("double"),
+        "signs": share_left(r"[\p{L}\p{N}\s]"),
+        "code": text.rlike(r"^[$&*]?[A-Za-z_][A-Za-z0-9_]*([.]|::|->)?[A-Za-z0-9_.]*[(\[]|^[A-Za-z_]+([.][A-Za-z_]+)+$|^[$%{]").cast("double"),
+        "filler": text.rlike(r"(?i)^[<\[({$%*]|your|example|change.?me|placeholder|redacted|x{3}|\*{3}|[.]{3}|dummy|^n/?a$").cast("double"),
+        "lower": text.rlike(r"^[\p{Ll}_ -]+$|^\p{Lu}\p{Ll}+$").cast("double"),
+        "address": before.rlike(r"://[^\s/@]{0,40}:$").cast("double"),
+        "block": text.startswith("-----BEGIN").cast("double"),
     }
     return candidates.withColumns({f"_{n}": values[n].cast("double") for n in FEATURES})
 
