@@ -277,6 +277,24 @@ def segment_cost_cube(lines: DataFrame, by=BY) -> DataFrame:
     )
 
 
+def segment_sums(lines: DataFrame, by=BY) -> DataFrame:
+    """The measures and cost of all lines of a segment in one row.
+
+    It has the columns of the lines it stands for, so a report that only adds
+    these up gives the same result from it. Amounts that cancel are exactly 0.
+    """
+    amounts = ["fte", *P.MEASURES, "row_cost"]
+    sums = lines.groupBy(*by, *P.SEGMENTS).agg(
+        *[_sum(c).alias(c) for c in amounts], *[_sum(F.abs(c)).alias(f"_abs_{c}") for c in amounts]
+    )
+    return sums.select(*by, *P.SEGMENTS, *[_settled(c) for c in amounts])
+
+
+def _settled(name: str) -> Column:
+    """A sum, or 0 where only a rounding rest of its amounts is left."""
+    return F.when(F.abs(name) <= F.col(f"_abs_{name}") * 1e-12, F.lit(0.0)).otherwise(F.col(name)).alias(name)
+
+
 def selection_sums(lines: DataFrame, dims: dict[str, Column], measures: dict[str, Column], by=()) -> DataFrame:
     """Sums of ``measures`` for every combination of selections, NULL in a
     dimension meaning all lines. Lines without a value count in those only.
@@ -298,10 +316,7 @@ def selection_sums(lines: DataFrame, dims: dict[str, Column], measures: dict[str
         keep = keep & (F.col(f"_g_{c}") == 0)
     for c in dims:
         keep = keep & ((F.col(f"_g_{c}") == 1) | F.col(c).isNotNull())
-    settled = [
-        F.when(F.abs(m) <= F.col(f"_abs_{m}") * 1e-12, F.lit(0.0)).otherwise(F.col(m)).alias(m) for m in measures
-    ]
-    return cube.filter(keep).select(*by, *dims, *settled)
+    return cube.filter(keep).select(*by, *dims, *map(_settled, measures))
 
 
 def band_group() -> Column:

@@ -442,15 +442,18 @@ def dashboard_reports(
 
     ``keep`` is applied to the small aggregates that several reports share
     (per-period sums, the baseline, matched plan lines, the projection), so
-    a caller writing all reports can persist them once.
+    a caller writing all reports can persist them once. Reports that only add
+    amounts up read them from the sums of the finest segments, so the lines are
+    scanned once for all of these.
     """
-    sums = keep(C.measure_sums(prepared))
-    base = keep(baseline(prepared))
+    cells = keep(R.segment_sums(prepared))
+    sums = keep(C.measure_sums(cells))
+    base = keep(baseline(cells))
     plan = keep(J.plan_with_rates(plans, rates))
     projected = keep(J.projected_sums(base, plan, BASE_PERIOD))
     monthly = keep(J.monthly_projection(_monthly_actual(prepared), plan, plan))
     totals = keep(R.cost_totals(prepared))
-    segments = keep(R.entity_band_costs(prepared))
+    segments = keep(R.entity_band_costs(cells))
     per_segment = ("period", *P.SEGMENTS)
     return {
         "cost_totals": totals,
@@ -461,8 +464,8 @@ def dashboard_reports(
         "dimension_summary": R.dimension_summary(prepared),
         "dimension_benchmark": R.dimension_benchmark(prepared),
         "dimension_benchmark_approx": R.dimension_benchmark_approx(prepared),
-        "location_kpis": R.location_kpis(prepared),
-        "location_staffing": R.location_staffing(prepared),
+        "location_kpis": R.location_kpis(cells),
+        "location_staffing": R.location_staffing(cells),
         "location_collar_counts": R.collar_counts(prepared),
         "band_summary": R.band_summary(prepared),
         "entity_band_costs": segments,
@@ -470,19 +473,19 @@ def dashboard_reports(
         "compensation_averages": R.compensation_averages(prepared),
         "segment_cost_cube": R.segment_cost_cube(prepared),
         "segment_cost_totals": R.cost_totals(prepared, per_segment),
-        "segment_hours_metrics": R.hours_metrics(prepared, per_segment),
-        "segment_premium_metrics": R.premium_metrics(prepared, per_segment),
+        "segment_hours_metrics": R.hours_metrics(cells, per_segment),
+        "segment_premium_metrics": R.premium_metrics(cells, per_segment),
         "segment_efficiency": R.segment_efficiency(prepared),
-        "segment_year_comparison": C.segment_year_comparison(prepared, BASE_PERIOD, COMPARE_PERIOD),
+        "segment_year_comparison": C.segment_year_comparison(cells, BASE_PERIOD, COMPARE_PERIOD),
         "overtime_summary": R.overtime_summary(prepared),
-        "overtime_by_collar": R.overtime_by_collar(prepared),
+        "overtime_by_collar": R.overtime_by_collar(cells),
         "overtime_hotspots": R.overtime_hotspots(prepared),
-        "top_overtime_entities": R.top_overtime(prepared),
-        "hours_metrics": R.hours_metrics(prepared),
-        "premium_metrics": R.premium_metrics(prepared),
-        "dimension_values": R.dimension_values(prepared),
+        "top_overtime_entities": R.top_overtime(cells),
+        "hours_metrics": R.hours_metrics(cells),
+        "premium_metrics": R.premium_metrics(cells),
+        "dimension_values": R.dimension_values(cells),
         "available_bands": R.available_bands(rates),
-        "location_union": R.location_union(prepared, (COMPARE_PERIOD, BASE_PERIOD)),
+        "location_union": R.location_union(cells, (COMPARE_PERIOD, BASE_PERIOD)),
         "cost_breakdown": C.cost_breakdown(sums),
         "cost_per_fte_bridge": C.cost_per_fte_bridge(sums),
         "attendance_bridge": C.attendance_bridge(sums),
@@ -492,9 +495,9 @@ def dashboard_reports(
         "compensation_mix": C.compensation_mix(R.compensation_averages(prepared)),
         "cost_growth": C.cost_growth(sums),
         "premium_deltas": C.premium_deltas(sums),
-        "hours_growth": C.hours_growth(prepared, BASE_PERIOD, COMPARE_PERIOD),
-        "kpi_variance": C.kpi_variance(prepared, BASE_PERIOD, COMPARE_PERIOD),
-        "segment_cost_growth": C.segment_cost_growth(prepared, BASE_PERIOD, COMPARE_PERIOD),
+        "hours_growth": C.hours_growth(cells, BASE_PERIOD, COMPARE_PERIOD),
+        "kpi_variance": C.kpi_variance(cells, BASE_PERIOD, COMPARE_PERIOD),
+        "segment_cost_growth": C.segment_cost_growth(cells, BASE_PERIOD, COMPARE_PERIOD),
         "currency_conversion": J.convert_currency(totals.select("period", *MONEY), list(MONEY), fx),
         "hire_projection": J.hire_projection(projected),
         "hire_projection_compat": J.hire_projection_compat(base, plan, BASE_PERIOD),
