@@ -2,39 +2,41 @@
 
 Spark's ``median`` and ``percentile`` keep every value of a group in one
 task's memory, which fails when one segment holds a large share of all rows.
-This module finds the exact middle values by distributed selection:
-
-1. count each group and find its value range;
-2. split each target's range into ``buckets`` equal-width buckets and count
-   the values per bucket (a partial aggregation, so a hot group is summed
-   in every task before its few bucket rows are shuffled);
-3. keep the bucket holding the target rank, with the count of values below
-   it, and repeat on the values of that bucket;
-4. once a target's candidates number at most ``direct`` values (or all are
-   equal), rank those candidates and read the answer.
-
-Bucketing is monotone in the value, so ranks stay exact; the candidate set
-shrinks at every pass. The per-target state is small (two rows per group at
-most), is broadcast to the value scan after its size is checked, and is
-checkpointed to the shared checkpoint folder each pass to keep the lineage
-short.
+This module finds the exact middle values with quantile sketches, which tasks
+build on their own rows and merge:
+
+1. sketch every group; a few quantiles on both sides of the middle ranks
+   bracket the middle values;
+2. count the values below, at and between the ends of each bracket, which gives
+   exact ranks, and sketch those between;
+3. once they number at most ``direct``, read the answer from their sorted list,
+   else narrow the bracket again.
+
+A bracket holds about a hundredth of a group whatever the values are, so the
+number of passes follows the number of rows alone: three up to some 400,000 rows
+a group, one more for each hundred times as many. Should a sketch be so far off
+that a rank lies outside its bracket, the counts show it and a wider one is taken.
 """
 
 from __future__ import annotations
 
-import sys
-
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.sizing import broadcast_if_small, join_on_keys
 
-BUCKETS = 1024
+# Quantiles read from a sketch, and how many of them a bracket adds on each side.
+CELLS = 512
+MARGIN = 2
+# Size of a sketch; its ranks are off by about 0.1% at most.
+SKETCH = 4096
 DIRECT = 4096
 
 
-def exact_median(values: DataFrame, groups: list[str], value: str, buckets: int = BUCKETS, direct: int = DIRECT) -> DataFrame:
+def exact_median(
+    values: DataFrame, groups: list[str], value: str, cells: int = CELLS, margin: int = MARGIN, direct: int = DIRECT
+) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values for an even count. NULL and NaN values are ignored,
     infinite ones count as the least and greatest; a NULL group key is a group
@@ -43,78 +45,90 @@ def exact_median(values: DataFrame, groups: list[str], value: str, buckets: int
     vals = vals.filter(F.col("_v").isNotNull())
     vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = vals.groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+        state = (
+            vals.groupBy(*groups)
+            .agg(*_population(F.col("_v"), F.lit(True), cells))
+            .withColumns(
+                {
+                    "_r1": ((F.col("_n") + 1) / 2).cast("long"),
+                    "_r2": (F.col("_n") / 2 + 1).cast("long"),
+                    "_a1": F.lit(None).cast("double"),
+                    "_a2": F.lit(None).cast("double"),
+                    "_below": F.lit(0).cast("long"),
+                    "_margin": F.lit(margin),
+                }
+            )
+            .checkpoint()
         )
-        targets = stats.select(
-            *groups,
-            F.explode(F.array(((F.col("_n") + 1) / 2).cast("long"), (F.col("_n") / 2 + 1).cast("long"))).alias("_rank"),
-            "_n",
-            "_lo",
-            "_hi",
-        ).dropDuplicates([*groups, "_rank"])
-        state = targets.select(
-            *groups,
-            "_rank",
-            F.lit(0).cast("long").alias("_below"),
-            "_lo",
-            "_hi",
-            F.col("_n").alias("_cnt"),
-            F.lit(None).cast("double").alias("_answer"),
-        ).checkpoint()
-        while state.filter(F.col("_answer").isNull()).limit(1).count() > 0:
-            state = _refine(vals, state, groups, buckets, direct).checkpoint()
-        low, high = F.min("_answer"), F.max("_answer")
-        picked = state.groupBy(*groups).agg(F.when(low == high, low).otherwise(F.avg("_answer")).alias("median"))
-        return picked.checkpoint()
+        open_ranks = F.col("_a1").isNull() | F.col("_a2").isNull()
+        solved = state.filter(~open_ranks)
+        while not (left := state.filter(open_ranks)).isEmpty():
+            state = _narrow(vals, left, groups, cells, margin, direct).checkpoint()
+            solved = solved.unionByName(state.filter(~open_ranks))
+        low, high = F.col("_a1"), F.col("_a2")
+        return solved.select(*groups, F.when(low == high, low).otherwise((low + high) / 2).alias("median"))
     finally:
         vals.unpersist()
 
 
-def _quarter(c: Column) -> Column:
-    """A quarter of the value, infinite values counting as the largest double."""
-    top = F.lit(sys.float_info.max)
-    return F.greatest(F.least(c, top), -top) / 4
-
-
-def _refine(vals: DataFrame, state: DataFrame, groups: list[str], buckets: int, direct: int) -> DataFrame:
-    lo, hi, v = F.col("_lo"), F.col("_hi"), F.col("_v")
-    # A range holding one distinct value answers itself.
-    state = state.withColumn("_answer", F.when(lo == hi, lo).otherwise(F.col("_answer")))
-    done = state.filter(F.col("_answer").isNotNull())
-    active = state.filter(F.col("_answer").isNull())
-    # The open targets are at most two per group; broadcasting them keeps a
-    # hot group's values spread over the tasks that read them.
-    cand = join_on_keys(vals, broadcast_if_small(active), groups).filter((v >= lo) & (v <= hi))
-    target = [*groups, "_rank"]
-
-    # Few candidates: rank them and read the answer.
-    few = F.col("_cnt") <= direct
-    w = Window.partitionBy(*target).orderBy("_v")
-    ranked = cand.filter(few).withColumn("_pos", F.row_number().over(w) + F.col("_below"))
-    solved = ranked.filter(F.col("_pos") == F.col("_rank")).select(
-        *target, "_below", "_lo", "_hi", "_cnt", F.col("_v").alias("_answer")
+def _population(v: Column, chosen: Column, cells: int) -> list[Column]:
+    """Count, ends and quantiles of the chosen values."""
+    kept = F.when(chosen, v)
+    ranks = F.array(*[F.lit(i / cells) for i in range(cells + 1)])
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(kept, F.lit(SKETCH)), ranks)
+    return [
+        F.count(kept).alias("_n"),
+        F.min(kept).alias("_lo"),
+        F.max(kept).alias("_hi"),
+        F.when(F.count(kept) > 0, quantiles).alias("_q"),
+    ]
+
+
+def _narrow(vals: DataFrame, state: DataFrame, groups: list[str], cells: int, margin: int, direct: int) -> DataFrame:
+    """Find the open middle values, or a smaller population that holds them."""
+    v, r1, r2, a1, a2 = (F.col(c) for c in ("_v", "_r1", "_r2", "_a1", "_a2"))
+    first, last = F.when(a1.isNull(), r1).otherwise(r2), F.when(a2.isNull(), r2).otherwise(r1)
+
+    def cell(rank: Column) -> Column:
+        return (rank - F.col("_below")) * cells / F.col("_n")
+
+    low = F.floor(cell(first)).cast("int") - F.col("_margin")
+    high = F.ceil(cell(last)).cast("int") + F.col("_margin")
+    few = F.col("_n") <= direct
+    brackets = state.withColumns(
+        {
+            "_few": few,
+            "_from": F.when(few | (low <= 0), F.col("_lo")).otherwise(F.get("_q", low)),
+            "_to": F.when(few | (high >= cells), F.col("_hi")).otherwise(F.get("_q", high)),
+        }
+    ).checkpoint()
+
+    # There is one bracket a group; broadcasting them keeps a hot group's values
+    # spread over the tasks that read them.
+    start, end = F.col("_from"), F.col("_to")
+    met = join_on_keys(vals, broadcast_if_small(brackets.select(*groups, "_few", "_from", "_to")), groups)
+    counts = met.groupBy(*groups).agg(
+        F.count_if(v < start).alias("_under"),
+        F.count_if(v == start).alias("_at_from"),
+        F.count_if((v == end) & (end > start)).alias("_at_to"),
+        F.sort_array(F.collect_list(F.when(F.col("_few") & v.between(start, end), v))).alias("_list"),
+        F.struct(*_population(v, ~F.col("_few") & (v > start) & (v < end), cells)).alias("_in"),
     )
+    found = join_on_keys(brackets, counts, groups)
 
-    # Many candidates: narrow the range to the bucket holding the rank.
-    # Quarters of finite values keep the differences finite. A range too small
-    # to divide splits into its least value and the rest, so every pass narrows.
-    start, width = _quarter(lo), (_quarter(hi) - _quarter(lo)) / buckets
-    inside = F.least(F.lit(buckets - 1), F.floor((_quarter(v) - start) / width))
-    bucket = F.when(width > 0, inside).otherwise((v > lo).cast("int")).cast("int")
-    counts = cand.filter(~few).groupBy(*target, "_below", bucket.alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")
-    )
-    wb = Window.partitionBy(*target).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = counts.withColumn("_upto", F.sum("_c").over(wb) + F.col("_below"))
-    hit = counts.filter((F.col("_upto") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_upto")))
-    narrowed = hit.select(
-        *target,
-        (F.col("_upto") - F.col("_c")).alias("_below"),
-        F.col("_blo").alias("_lo"),
-        F.col("_bhi").alias("_hi"),
-        F.col("_c").alias("_cnt"),
-        F.when(F.col("_blo") == F.col("_bhi"), F.col("_blo")).alias("_answer"),
-    )
-    cols = [*target, "_below", "_lo", "_hi", "_cnt", "_answer"]
-    return done.select(*cols).unionByName(solved.select(*cols)).unionByName(narrowed.select(*cols))
+    inner = F.col("_under") + F.col("_at_from")
+    upper = inner + F.col("_in._n")
+
+    def answer(rank: Column) -> Column:
+        return (
+            F.when(F.col("_few"), F.get("_list", (rank - F.col("_under") - 1).cast("int")))
+            .when((rank > F.col("_under")) & (rank <= inner), start)
+            .when((rank > upper) & (rank <= upper + F.col("_at_to")), end)
+        )
+
+    missed = ~F.col("_few") & ((first <= F.col("_under")) | (last > upper + F.col("_at_to")))
+    new = {name: F.when(missed, F.col(name)).otherwise(F.col(f"_in.{name}")) for name in ("_n", "_lo", "_hi", "_q")}
+    new["_below"] = F.when(missed, F.col("_below")).otherwise(inner)
+    new["_margin"] = F.when(missed, F.greatest(F.col("_margin") * 4, F.lit(1))).otherwise(F.lit(margin))
+    new["_a1"], new["_a2"] = F.coalesce(a1, answer(r1)), F.coalesce(a2, answer(r2))
+    return found.select(*groups, "_r1", "_r2", *[c.alias(name) for name, c in new.items()])

@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 import statistics
 
+import pytest
+
 from strata.operators.quantiles import exact_median
 
 
-def test_exact_median_matches_brute_force(spark):
+@pytest.mark.parametrize("margin", [1, -3])
+def test_exact_median_matches_brute_force(spark, margin):
+    # A negative margin gives brackets that miss the middle at first.
     rng = random.Random(7)
     rows = []
     # a hot group with most of the rows, ties, an even-sized group, a single value and a constant group
@@ -19,7 +23,7 @@ def test_exact_median_matches_brute_force(spark):
     rows += [("neg", rng.uniform(-1e6, 1e6)) for _ in range(3001)]
     rows += [("nulls", None), ("nulls", 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", buckets=16, direct=64).collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", cells=64, margin=margin, direct=64).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -34,5 +38,5 @@ def test_values_that_are_no_finite_numbers(spark):
     rows += [("most", inf)] * 150 + [("most", 1.0)] * 20
     rows += [("wide", 1.7e308)] * 90 + [("wide", -1.7e308)] * 80 + [("tiny", 5e-324)] * 90 + [("tiny", 0.0)] * 80
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", buckets=4, direct=8).collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", cells=16, margin=1, direct=8).collect()}
     assert got == {"nan": 50.0, "ends": 50.0, "most": inf, "wide": 1.7e308, "tiny": 5e-324}
