@@ -322,3 +322,32 @@ def segment_year_comparison(lines: DataFrame, main: int, compare: int, period: s
     items.append(metric("premium_share_pct", lambda s: ratio(s + "total_premiums", s + "total_cost") * 100))
     rows = sums.select(*dims, F.inline(F.array(*items)))
     return rows.withColumn("change", F.col("new") - F.col("old")).withColumn("growth_pct", growth_pct("old", "new"))
+
+
+def cost_drivers(lines: DataFrame, main: int, compare: int, by=(P.ENTITY, P.BAND, P.LOCATION)) -> DataFrame:
+    """Split each segment's cost change from ``compare`` to ``main`` into three
+    effects that add up to it.
+
+    ``size_effect`` is what the segment would have changed by, had it grown like
+    the whole workforce; ``mix_effect`` comes from growing faster or slower than
+    that; ``rate_effect`` from another cost per FTE. A segment that is new is
+    valued at its own cost per FTE. Sums are rounded to a millionth and smaller
+    effects are none, so amounts that cancel are exactly 0.
+    """
+    years = {"old": compare, "new": main}
+    sums = {
+        f"{tag}_{name}": F.round(F.coalesce(F.sum(F.when(F.col("period") == year, F.col(c))), F.lit(0.0)), 6)
+        for name, c in (("cost", "row_cost"), ("fte", "fte"))
+        for tag, year in years.items()
+    }
+    segments = lines.filter(F.col("period").isin(main, compare)).groupBy(*by).agg(*[c.alias(n) for n, c in sums.items()])
+    total = segments.agg(F.sum("old_fte").alias("_old"), F.sum("new_fte").alias("_new"))
+    growth = total.select(F.when(F.col("_old") != 0, F.col("_new") / F.col("_old")).otherwise(F.lit(1.0)).alias("_g"))
+    old, new, g = F.col("old_cost"), F.col("new_cost"), F.col("_g")
+    had, has = F.col("old_fte") > 0, F.col("new_fte") > 0
+    # The new FTE at the old cost per FTE.
+    expected = F.when(had, old * (F.col("new_fte") / F.col("old_fte"))).when(has, new).otherwise(F.lit(0.0))
+    effects = {"size_effect": (g - 1) * old, "mix_effect": expected - g * old, "rate_effect": new - expected}
+    settled = [F.when(F.abs(e) < 5e-7, F.lit(0.0)).otherwise(e).alias(n) for n, e in effects.items()]
+    # The growth is a single row.
+    return segments.join(F.broadcast(growth)).select(*by, *sums, *settled)

@@ -436,6 +436,55 @@ def movements(clean: DataFrame, runs: DataFrame, spec: HistorySpec, group: str)
     return dated.select(spec.date_col, F.col("who").alias(group), *kinds)
 
 
+def quantity_movements(clean: DataFrame, runs: DataFrame, spec: HistorySpec, quantity: str, by: list[str]) -> DataFrame:
+    """Monthly bridge of a quantity for each value of ``by``, some of the keys.
+
+    ``opening`` is the quantity at the last run before the month (for the first
+    month, at its first run), ``receipts`` and ``issues`` are the rises and falls
+    of single keys from run to run, and ``closing`` is the quantity at the month's
+    last run. An absent key or a NULL quantity counts as 0.
+    """
+    date_col = spec.date_col
+    month = F.trunc(date_col, "month")
+    ahead = F.lead(date_col).over(Window.orderBy(date_col))
+    calendar = runs.select(date_col, "run_no", month.alias("_month"), F.trunc(ahead, "month").alias("_next"))
+    w = Window.partitionBy(*spec.keys).orderBy(date_col)
+    amount, run, zero = F.col("_q"), F.col("run_no"), F.lit(0.0)
+    rows = clean.select(*spec.keys, date_col, F.coalesce(F.col(quantity).cast("double"), zero).alias("_q"))
+    rows = rows.join(F.broadcast(calendar), date_col).select(
+        *by,
+        "_q",
+        "run_no",
+        "_month",
+        "_next",
+        F.when(F.lag("run_no").over(w) == run - 1, F.lag("_q").over(w)).otherwise(zero).alias("_before"),
+        F.lead("run_no").over(w).eqNullSafe(run + 1).alias("_stays"),
+    )
+    ends = ~F.col("_next").eqNullSafe(F.col("_month"))
+    change = F.when(run == 1, zero).otherwise(amount - F.col("_before"))
+    gone = F.when(F.col("_stays"), zero).otherwise(-amount)
+
+    def event(at: Column, opening: Column, moved: Column, closing: Column) -> Column:
+        return F.struct(
+            at.alias("month"),
+            opening.alias("opening"),
+            F.greatest(moved, zero).alias("receipts"),
+            F.greatest(-moved, zero).alias("issues"),
+            closing.alias("closing"),
+        )
+
+    # Each row tells its own month, and the month of the next run if that is a
+    # new one or the key is missing there.
+    here = event(F.col("_month"), F.when(run == 1, amount).otherwise(zero), change, F.when(ends, amount).otherwise(zero))
+    later = F.when(
+        F.col("_next").isNotNull() & (ends | ~F.col("_stays")),
+        event(F.col("_next"), F.when(ends, amount).otherwise(zero), gone, zero),
+    )
+    told = rows.select(*by, F.inline(F.array_compact(F.array(here, later))))
+    measures = ["opening", "receipts", "issues", "closing"]
+    return told.groupBy("month", *by).agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def history_slice(history: DataFrame, current: bool) -> DataFrame:
     """Current versions, or the retired (closed) ones."""
     flag = F.col("current_version")

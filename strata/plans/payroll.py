@@ -20,6 +20,7 @@ from strata.operators import history as H
 from strata.operators import payroll as P
 from strata.operators import planning as J
 from strata.operators import reports as R
+from strata.operators import reviews as V
 from strata.plans import worker
 from strata.sources import store
 from strata.sources.tables import scan_table
@@ -193,6 +194,28 @@ def segment_year_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.segment_year_comparison(lines(spark, source_dir), BASE_PERIOD, COMPARE_PERIOD)
 
 
+def payroll_cost_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cost change from 2023 to 2024 by workforce size, mix and cost per FTE,
+    for every entity, band and location."""
+    return C.cost_drivers(lines(spark, source_dir), BASE_PERIOD, COMPARE_PERIOD)
+
+
+def payroll_correction_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every correction with the line it reverses."""
+    return V.match_corrections(P.dedupe_lines(raw_lines(spark, source_dir)))
+
+
+def payroll_workforce_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the 2024 payroll and the worker snapshots disagree, per month and worker."""
+    return V.reconcile_workforce(lines(spark, source_dir), worker.snapshots(spark, source_dir), BASE_PERIOD)
+
+
+def gender_pay_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly base pay of women and men in 2024 per entity and band, and overall."""
+    paid = lines(spark, source_dir).filter(F.col("period") == BASE_PERIOD)
+    return V.gender_pay_gap(paid, worker.snapshots(spark, source_dir))
+
+
 def segment_monthly_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost per calendar month for every entity, band group and collar selection."""
     return R.segment_monthly_costs(lines(spark, source_dir))

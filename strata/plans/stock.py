@@ -92,6 +92,14 @@ def stock_month_end_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return store.read_version(spark, version, schema=kept.schema)
 
 
+def stock_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly bridge of each material's unrestricted stock per plant, from the
+    opening quantity through receipts and issues to the closing one."""
+    rows = snapshots(spark, source_dir)
+    clean, runs = H.latest_rows(rows, SPEC), H.run_calendar(rows, SPEC.date_col)
+    return H.quantity_movements(clean, runs, SPEC, "unrestricted_stock", ["plant", "material"])
+
+
 def merge_latest(spark: SparkSession, root: str, delivery: DataFrame) -> DataFrame:
     """Merge one delivered stock extract into the history stored at ``root``."""
     return J.merge_snapshot(spark, root, delivery, SPEC)
