@@ -18,8 +18,10 @@ CAPACITY = 2048
 UNIT = 8
 # How far a plan may be from the optimum of the linear program.
 GAP = 1e-3
-# Parts that the pieces of one length are ranked in.
+# Parts that the pieces of one length are ranked in: at least this many, and
+# more where a part would hold over PART_PIECES pieces on average.
 PARTS = 256
+PART_PIECES = 8192
 END_ID = 1
 
 
@@ -155,17 +157,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, order_by: tuple[str
     The histogram of piece lengths, a few hundred counts, is all that the plan
     needs. The pieces of one length are ranked in ``order_by``, which has to
     tell them apart for a repeatable result, and each pattern takes the next
-    ranks. Ranks are counted within 256 parts of each length and then shifted,
-    so a length that a third of all pieces share isn't sorted in one task.
+    ranks. Ranks are counted within parts of each length and then shifted. The
+    number of parts follows the number of pieces, so no task sorts more than some
+    thousands of them however many share a length, as full ones do.
     Other columns are carried through.
     """
     pieces = without(pieces, "sequence_id", "offset")
     names = pieces.columns
-    sized = pieces.withColumn("_size", F.ceil(F.col("length") / UNIT).cast("int")).withColumn(
-        "_part", F.pmod(F.xxhash64(*order_by), F.lit(PARTS)).cast("int")
-    )
+    sized = pieces.withColumn("_size", F.ceil(F.col("length") / UNIT).cast("int"))
+    counts = {r["_size"]: r["count"] for r in sized.groupBy("_size").count().collect()}
+    among = F.lit(PARTS)
+    for size, count in counts.items():
+        if count > PARTS * PART_PIECES:
+            among = F.when(F.col("_size") == size, F.lit(count // PART_PIECES)).otherwise(among)
+    sized = sized.withColumn("_part", F.pmod(F.xxhash64(*order_by), among).cast("int"))
     parts = stage(sized.groupBy("_size", "_part").count(), "length-histogram")
-    counts = {r["_size"]: r["n"] for r in parts.groupBy("_size").agg(F.sum("count").alias("n")).collect()}
 
     spans, sequence, taken = [], 0, Counter()
     for pattern, times in plan_sequences(counts, capacity // UNIT):
