@@ -2,7 +2,43 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from strata.functions.marks import mark, maybe_in
+from strata.operators import history as H
+from strata.operators import retention as R
+
+SPEC = H.HistorySpec(keys=("id",), tracked=("a", "b"))
+
+
+def _wide(spark):
+    """Made-up snapshots of two dates: rows change in a or b, or not at all."""
+    day = F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("n").cast("int") % 2)
+    return spark.range(4000).withColumnRenamed("id", "n").select(
+        day.alias("snapshot_date"),
+        F.lit(dt.datetime(2024, 1, 3)).alias("loaded_at"),
+        F.floor(F.col("n") / 2).alias("id"),
+        F.when(F.col("n") % 6 != 1, "x").alias("a"),
+        F.repeat(F.lit("wide "), 100).alias("b"),
+    )
+
+
+def _shuffled(df) -> int:
+    """Run ``df`` and add up the bytes of the rows that its shuffles carry."""
+    df.collect()
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+
+    return total(df._jdf.queryExecution().executedPlan())
 
 
 def test_marks_tell_null_and_its_place(spark):
@@ -19,3 +55,9 @@ def test_all_wanted_rows_pass_and_few_others(spark):
     flagged = maybe_in(rows, wanted, ["id"], "found")
     assert flagged.filter("found and id % 10 = 0").count() == 10_000
     assert flagged.filter("found and id % 10 <> 0").count() < 9_000
+
+
+def test_audits_shuffle_no_values(spark):
+    rows = _wide(spark)
+    assert 0 < _shuffled(H.audit_snapshots(rows, SPEC)) < 4000 * 500
+    assert 0 < _shuffled(H.count_set_aside(rows, SPEC)) < 4000 * 500
