@@ -57,6 +57,14 @@ def test_all_wanted_rows_pass_and_few_others(spark):
     assert flagged.filter("found and id % 10 <> 0").count() < 9_000
 
 
+def test_changes_shuffle_no_values(spark):
+    rows = _wide(spark)
+    states, marks = H.latest_states(rows, SPEC)
+    changes = H.classify_changes(states, H.run_calendar(rows), marks)
+    assert {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()} == {"changed": 667, "unchanged": 1333}
+    assert 0 < _shuffled(changes) < 4000 * 500
+
+
 def test_audits_shuffle_no_values(spark):
     rows = _wide(spark)
     assert 0 < _shuffled(H.audit_snapshots(rows, SPEC)) < 4000 * 500
