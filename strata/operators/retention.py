@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.marks import mark, maybe_in
+
 # yyyy-mm-dd, optionally followed by a space or 'T' and a time of day.
 DATE_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
 
@@ -24,6 +26,20 @@ def parse_date_text(c: Column | str) -> Column:
     return F.when(text.rlike(DATE_TEXT), F.try_to_date(day, "yyyy-MM-dd"))
 
 
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """Keep rows that are equal in every column once.
+
+    Repeats are found on short marks, which are checkpointed; only rows that may
+    have copies are shuffled whole.
+    """
+    marks = mark(rows, rows.columns, "_mark")
+    marked = rows.withColumns(marks)
+    repeated = marked.groupBy(*marks).count().filter(F.col("count") > 1).select(*marks).checkpoint()
+    flagged = maybe_in(marked, repeated, list(marks), "_again")
+    once = flagged.filter(~F.col("_again")).select(*rows.columns)
+    return once.unionByName(flagged.filter("_again").select(*rows.columns).dropDuplicates())
+
+
 def stack_snapshots(current: DataFrame, historic: DataFrame, dedupe_historic: bool = True) -> DataFrame:
     """Put the newest snapshot on top of the historic ones, matched by name.
 
@@ -31,7 +47,7 @@ def stack_snapshots(current: DataFrame, historic: DataFrame, dedupe_historic: bo
     are kept as delivered. Skip that step (``dedupe_historic=False``) when a
     later step removes duplicates anyway, to save a shuffle.
     """
-    hist = historic.dropDuplicates() if dedupe_historic else historic
+    hist = drop_repeats(historic) if dedupe_historic else historic
     return current.unionByName(hist).select(*current.columns)
 
 

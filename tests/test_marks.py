@@ -69,3 +69,12 @@ def test_audits_shuffle_no_values(spark):
     rows = _wide(spark)
     assert 0 < _shuffled(H.audit_snapshots(rows, SPEC)) < 4000 * 500
     assert 0 < _shuffled(H.count_set_aside(rows, SPEC)) < 4000 * 500
+
+
+def test_repeats_go_and_other_rows_stay(spark):
+    rows = _wide(spark)
+    twice = rows.unionByName(rows.filter("id < 50"))
+    kept = R.drop_repeats(twice)
+    assert _shuffled(kept) < 4000 * 500
+    assert kept.count() == 4000
+    assert kept.exceptAll(rows).count() == 0
