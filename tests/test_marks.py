@@ -71,6 +71,16 @@ def test_audits_shuffle_no_values(spark):
     assert 0 < _shuffled(H.count_set_aside(rows, SPEC)) < 4000 * 500
 
 
+def test_chosen_columns_of_the_latest_rows_travel_alone(spark):
+    rows = _wide(spark)
+    latest = H.latest_rows(rows, SPEC, ["a"])
+    assert latest.columns == ["id", "snapshot_date", "a"]
+    assert 0 < _shuffled(latest) < 4000 * 500
+    # Rows that differ in another column still leave no single state.
+    torn = rows.unionByName(rows.filter("id = 7").withColumn("b", F.lit("other")))
+    assert H.latest_rows(torn, SPEC, ["a"]).filter("id = 7").count() == 0
+
+
 def test_repeats_go_and_other_rows_stay(spark):
     rows = _wide(spark)
     twice = rows.unionByName(rows.filter("id < 50"))
