@@ -93,6 +93,13 @@ def test_repeats_go_and_other_rows_stay(spark):
 def test_a_history_shuffles_first_rows_once(spark):
     # made-up rows that all start a version, so each is fetched whole
     rows = _wide(spark).withColumn("a", F.col("snapshot_date").cast("string")).withColumn("b", F.repeat(F.lit("wide "), 400))
-    hist = H.build_history(rows, SPEC)
-    assert hist.count() == 4000
-    assert 4000 * 2000 < _shuffled(hist) < 4000 * 3000
+    # as with tables too large to broadcast
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        hist = H.build_history(rows, SPEC)
+        assert 4000 * 2000 < _shuffled(hist) < 4000 * 3000
+        assert hist.count() == 4000
+    finally:
+        spark.conf.set(threshold, before)
