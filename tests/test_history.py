@@ -60,6 +60,32 @@ def test_build_matches_golden(spark):
     assert first[("4", D2)] == "n2"
 
 
+def test_build_equals_replay_of_cleaned_rows_over_many_runs(spark):
+    # made-up rows: changes, gaps, exact repeats, later loads and conflicts on 150 days
+    def pick(n: int, *salt: str):
+        return F.pmod(F.xxhash64("id", "n", *[F.lit(s) for s in salt]), F.lit(n))
+
+    days = spark.range(150).select(F.col("id").alias("n")).crossJoin(spark.range(60).select(F.col("id").cast("string")))
+    copies = F.when(pick(20, "copies") == 0, pick(5, "how many") + 1).otherwise(F.lit(1))
+    rows = days.filter(pick(30, "gone") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
+    late = F.when(pick(3, "late") == 0, F.col("_copy")).otherwise(0)
+    era = F.floor((F.col("n") + F.col("id").cast("int")) / 70)
+    snaps = rows.select(
+        F.date_add(F.lit(D1), F.col("n").cast("int")).alias("snapshot_date"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + late).alias("loaded_at"),
+        F.when(F.col("id") != "7", F.col("id")).alias("id"),
+        F.when((F.col("_copy") > 1) & (pick(2, "team") == 0), F.lit("other")).otherwise(era.cast("string")).alias("team"),
+        F.when((F.col("_copy") > 2) & (pick(4, "note") == 0), F.lit("n")).alias("note"),
+    ).persist()
+    for null_keys in (False, True):
+        spec = H.HistorySpec(keys=("id",), tracked=("team",), carried=("note",), null_keys_match=null_keys)
+        replay = H.replay_history(H.latest_rows(snaps, spec), H.run_calendar(snaps), spec).collect()
+        built = H.build_history(snaps, spec).select("id", "team", "note", *H.BOOKKEEPING)
+        assert len(replay) > 500
+        assert {tuple(r.asDict()[c] for c in built.columns) for r in replay} == {tuple(r) for r in built.collect()}
+        assert built.count() == len(replay)
+
+
 def test_merging_each_run_equals_replay(spark):
     snaps = spark.createDataFrame(grid_rows(), SCHEMA)
     hist = None

@@ -103,3 +103,21 @@ def test_a_history_shuffles_first_rows_once(spark):
         assert hist.count() == 4000
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_unchanged_rows_travel_as_one(spark, monkeypatch):
+    # made-up snapshots of 40 workers on 100 days, without any change
+    rows = spark.range(4000).select(
+        F.date_add(F.lit(dt.date(2024, 1, 1)), F.floor(F.col("id") / 40).cast("int")).alias("snapshot_date"),
+        F.lit(dt.datetime(2024, 6, 1)).alias("loaded_at"),
+        (F.col("id") % 40).alias("id"),
+        F.lit("x").alias("a"),
+        F.lit("y").alias("b"),
+    )
+    carried = []
+    frame = type(rows)
+    store = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: carried.append(_shuffled(df)) or store(df))
+    hist = H.build_history(rows, SPEC)
+    assert hist.count() == 40
+    assert sum(carried) + _shuffled(hist) < 4000 * 50
