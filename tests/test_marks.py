@@ -49,6 +49,21 @@ def test_marks_tell_null_and_its_place(spark):
     assert rows.select(*mark(rows, rows.columns, "m").values()).distinct().count() == 6
 
 
+def test_marks_of_wide_rows_are_compiled(spark):
+    # The JVM only interprets methods of more than 8,000 bytes.
+    wide = spark.createDataFrame([("x",) * 81], ["id", *[f"c{i}" for i in range(80)]])
+    marks = mark(wide, wide.columns[1:], "m")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts = wide.select("id", *[m.alias(n) for n, m in marks.items()]).groupBy("id", *marks).count()
+        stages = counts._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert 0 < max(sizes) < 8000
+
+
 def test_all_wanted_rows_pass_and_few_others(spark):
     rows = spark.range(100_000)
     wanted = rows.filter("id % 10 = 0")
