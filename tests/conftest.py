@@ -58,3 +58,19 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def counted(spark):
+    """Gives a frame of the same rows and a count of how many were read from it."""
+
+    def count(rows):
+        read = spark.sparkContext.accumulator(0)
+
+        def tell(row):
+            read.add(1)
+            return row
+
+        return spark.createDataFrame(rows.rdd.map(tell), rows.schema), read
+
+    return count

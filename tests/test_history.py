@@ -86,6 +86,14 @@ def test_build_equals_replay_of_cleaned_rows_over_many_runs(spark):
         assert built.count() == len(replay)
 
 
+def test_known_dates_save_a_pass(spark, counted):
+    # made-up rows, one of them sent twice and one without a date
+    given = [*grid_rows(), (D1, T0, "1", "A", "n1"), (None, T0, "1", "A", None)]
+    rows, read = counted(spark.createDataFrame(given, SCHEMA))
+    assert versions(H.build_history(rows, SPEC, dates=[D1, D2, D5])) == EXPECTED
+    assert read.value == 3 * len(given)
+
+
 def test_merging_each_run_equals_replay(spark):
     snaps = spark.createDataFrame(grid_rows(), SCHEMA)
     hist = None

@@ -72,6 +72,24 @@ def test_all_wanted_rows_pass_and_few_others(spark):
     assert flagged.filter("found and id % 10 <> 0").count() < 9_000
 
 
+def test_nothing_wanted_reads_nothing(spark, counted):
+    rows, read = counted(spark.range(100))
+    assert maybe_in(rows, spark.range(0), ["id"], "found").filter("found").count() == 0
+    assert read.value == 0
+
+
+def test_wanted_rows_are_found_in_one_pass(spark, tmp_path):
+    spark.range(1000).selectExpr("id", "id % 7 AS day").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows")).filter("day > 2")
+    # joins let Spark take the wanted rows for many, so that a filter for them seems worth a pass
+    wanted, one = rows.filter("id < 50"), rows.filter("id = 3")
+    for i in range(3):
+        wanted = wanted.crossJoin(one.select(F.col("id").alias(f"x{i}")))
+    found = maybe_in(rows, wanted.select("id", "day").checkpoint(), ["id", "day"], "found").filter("found")
+    assert "might_contain" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.filter("id < 50").count() == rows.filter("id < 50").count()
+
+
 def test_changes_shuffle_no_values(spark):
     rows = _wide(spark)
     states, marks = H.latest_states(rows, SPEC)
