Audit merged snapshots on the rows that the build has already set apart

Symptom: worker_history_schema_growth read its snapshots eleven times, five to store the first history and six to merge the later dates.
Evidence: the event log shows the dates listed twice for each history, and an audit that reads and shuffles every merged row (52 MB) to count the few with a missing or repeated key.
Fix: the dates are listed once and handed on. The build stores the marks of rows that cleaning may set aside, and both the cleaning and the audit take them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1049 -> 858 s, shuffle 2.59 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.78 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 354 -> 354 MB; at 6 GB of input CPU 3983 -> 3071 s, shuffle 15.69 -> 12.12 GB, spill 0.00 -> 0.00 GB, read 19.37 -> 16.73 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 470 -> 427 MB; with hot keys, at 1 GB of input CPU 1581 -> 1539 s, shuffle 8.63 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.17 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 981 -> 981 MB.

@@ -181,8 +181,15 @@ def latest_states(snapshots: DataFrame, spec: HistorySpec, compat: bool = False)
     The tracked marks are equal where the tracked values are (with ``compat``,
     the tracking strings); the carried ones stand for all other values.
     """
+    rows, own = mark_states(snapshots, spec, compat)
+    return latest_rows(rows, own), own
+
+
+def mark_states(snapshots: DataFrame, spec: HistorySpec, compat: bool = False) -> tuple[DataFrame, HistorySpec]:
+    """The keys, date and load time of every row with the marks of
+    :func:`latest_states` in place of its values, and their spec."""
     rows, own = _marked(snapshots, spec, compat)
-    return latest_rows(rows.select(*spec.keys, spec.date_col, spec.loaded_col, *own.tracked, *own.carried), own), own
+    return rows.select(*spec.keys, spec.date_col, spec.loaded_col, *own.tracked, *own.carried), own
 
 
 def _marked(snapshots: DataFrame, spec: HistorySpec, compat: bool) -> tuple[DataFrame, HistorySpec]:
@@ -296,12 +303,15 @@ def _bit(run: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), (run % RUNS).cast("int"))
 
 
-def find_versions(snapshots: DataFrame, spec: HistorySpec, compat: bool = False, dates: list | None = None) -> DataFrame:
+def find_versions(
+    snapshots: DataFrame, spec: HistorySpec, compat: bool = False, dates: list | None = None, audited: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
     """The keys and bookkeeping columns of all versions, without their values.
 
     A version is a longest row of runs at which its key has the same state. Only
     the rows of a (date, key) that has several are cleaned one by one. ``dates``
-    are the distinct snapshot dates where the caller knows them.
+    are the distinct snapshot dates where the caller knows them. If ``audited``,
+    the second frame holds the marks of all rows that cleaning may set aside.
     """
     keys, date_col = list(spec.keys), spec.date_col
     dated = snapshots
@@ -315,8 +325,15 @@ def find_versions(snapshots: DataFrame, spec: HistorySpec, compat: bool = False,
     # Each state of a key tells the same torn runs; repeats do no harm here.
     torn = spans.filter("_torn <> 0").select(*keys, F.explode(F.filter(places, lambda i: F.getbit("_torn", i) == 1)).alias("_at"), "_block")
     torn = torn.withColumn("run_no", F.col("_block") * RUNS + F.col("_at")).join(runs, "run_no").select(*keys, date_col)
-    several = maybe_in(snapshots, torn, [*keys, date_col], "_several").filter("_several").drop("_several")
-    states, own = latest_states(several, spec, compat)
+    flagged = maybe_in(snapshots, torn, [*keys, date_col], "_several")
+    doubtful = None
+    if audited:
+        no_place = ~_all_present(keys) | F.col(date_col).isNull()
+        doubtful, own = mark_states(flagged.filter(F.col("_several") | no_place).drop("_several"), spec, compat)
+        doubtful = doubtful.checkpoint()
+        states = latest_rows(doubtful, own)
+    else:
+        states, own = latest_states(flagged.filter("_several").drop("_several"), spec, compat)
     # A few other rows pass too; they only repeat what their set already says.
     run = F.col("run_no")
     settled = states.join(runs.select(date_col, "run_no"), date_col).select(
@@ -347,7 +364,7 @@ def find_versions(snapshots: DataFrame, spec: HistorySpec, compat: bool = False,
     )
     firsts = runs.select(F.col("run_no").alias("_first"), F.col(date_col).alias("valid_from"))
     lasts = runs.select(F.col("run_no").alias("_last"), F.col(date_col).alias("valid_to"), F.col("is_last").alias("current_version"))
-    return versions.join(firsts, "_first").join(lasts, "_last").select(*keys, *BOOKKEEPING)
+    return versions.join(firsts, "_first").join(lasts, "_last").select(*keys, *BOOKKEEPING), doubtful
 
 
 def build_history(snapshots: DataFrame, spec: HistorySpec, compat: bool = False, dates: list | None = None) -> DataFrame:
@@ -358,8 +375,20 @@ def build_history(snapshots: DataFrame, spec: HistorySpec, compat: bool = False,
     once. ``dates`` are all distinct snapshot dates but NULL; a caller that knows
     them saves a pass over the table.
     """
+    return _fetch_firsts(snapshots, find_versions(snapshots, spec, compat, dates)[0], spec, compat)
+
+
+def build_audited(snapshots: DataFrame, spec: HistorySpec, dates: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`build_history` and :func:`count_set_aside` of the same rows. The
+    audit takes the few rows that it needs from the build."""
+    versions, doubtful = find_versions(snapshots, spec, dates=dates, audited=True)
+    return _fetch_firsts(snapshots, versions, spec), count_set_aside(doubtful, spec)
+
+
+def _fetch_firsts(snapshots: DataFrame, versions: DataFrame, spec: HistorySpec, compat: bool = False) -> DataFrame:
+    """Give all versions the values of their first rows."""
     keys, values = list(spec.keys), spec.value_cols(snapshots)
-    versions = find_versions(snapshots, spec, compat, dates).checkpoint()
+    versions = versions.checkpoint()
     on = [*keys, "valid_from"]
     # Of several loads the latest counts, as in latest_rows.
     row = F.struct(F.unix_micros(spec.loaded_col).alias("t"), *[c for c in values if c not in keys])

@@ -94,6 +94,25 @@ def test_known_dates_save_a_pass(spark, counted):
     assert read.value == 3 * len(given)
 
 
+def test_the_audit_of_a_build_counts_what_cleaning_sets_aside(spark, counted):
+    # made-up rows: conflicts with and without a date, a settled one, NULL keys
+    odd = [
+        (D1, T0, "1", "B", "n1"),
+        (D2, T0 + dt.timedelta(days=1), "2", "A", "n2"),
+        (None, T0, "8", "A", None),
+        (None, T0, "8", "B", None),
+        (D1, T0, None, "A", None),
+        (None, T0, None, "A", None),
+    ]
+    given = spark.createDataFrame([*grid_rows(), *odd], SCHEMA)
+    rows, read = counted(given)
+    hist, audit = H.build_audited(rows, SPEC, [D1, D2, D5])
+    assert sorted(map(tuple, audit.collect())) == [("conflicting_rows", 4), ("null_key_rows", 2)]
+    assert sorted(map(tuple, audit.collect())) == sorted(map(tuple, H.count_set_aside(given, SPEC).collect()))
+    assert versions(hist) == versions(H.build_history(given, SPEC))
+    assert read.value == 3 * given.count()
+
+
 def test_merging_each_run_equals_replay(spark):
     snaps = spark.createDataFrame(grid_rows(), SCHEMA)
     hist = None
